@@ -149,3 +149,27 @@ def hazard_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quake_topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.compact(read_topic(spark, f"{data_dir.rstrip('/')}/topic_records.parquet", QUAKE_TOPIC))
+
+
+# Publishers.
+
+def quake_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every poll once through a fresh checkpoint; return the messages."""
+    from hazardlake.streaming.publish import published_quakes, run_quake_publisher
+    ck = work_dir(spark, "quake_feed_publish")
+    run_quake_publisher(spark, _t(spark, data_dir, "quake_polls"), ck)
+    return published_quakes(spark, ck).select(*QUAKE_FIELDS)
+
+
+def fire_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every fetch once through a fresh checkpoint; return the messages."""
+    from hazardlake.streaming.publish import published_fires, run_fire_publisher
+    ck = work_dir(spark, "fire_feed_publish")
+    run_fire_publisher(spark, _t(spark, data_dir, "fire_detections"), _t(spark, data_dir, "fire_fetches"), ck)
+    return published_fires(spark, ck).select("fetch_id", "key", *FIRE_FIELDS)
+
+
+QUAKE_FIELDS = ["id", "place", "magnitude", "magType", "time", "time_str", "longitude", "latitude", "depth",
+                "tsunami", "sig", "type", "status", "gap", "rms"]
+FIRE_FIELDS = ["latitude", "longitude", "brightness", "scan", "track", "acq_date", "acq_time", "satellite",
+               "confidence", "version", "type", "daynight", "location"]
