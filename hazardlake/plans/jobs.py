@@ -173,3 +173,35 @@ QUAKE_FIELDS = ["id", "place", "magnitude", "magType", "time", "time_str", "long
                 "tsunami", "sig", "type", "status", "gap", "rms"]
 FIRE_FIELDS = ["latitude", "longitude", "brightness", "scan", "track", "acq_date", "acq_time", "satellite",
                "confidence", "version", "type", "daynight", "location"]
+
+
+def seismic_hotspot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells ranked by the chance of an M4.5+ quake within 30 days."""
+    from hazardlake.operators.forecast import hotspot_forecast
+    return hotspot_forecast(first_valid_quakes(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, quake_now=QUAKE_REPLAY_NOW,
+                      fire_now=FIRE_REPLAY_NOW) -> DataFrame:
+    """Load both snapshots once and return every view as (view, row JSON)."""
+    from pyspark.sql import functions as F
+    wd = work_dir(spark, "dashboard_refresh")
+    qs = materialize(quake_snapshot_24h(spark, data_dir, quake_now), f"{wd}/quake_snapshot")
+    fs = materialize(fire_snapshot_24h(spark, data_dir, fire_now), f"{wd}/fire_snapshot")
+    panels = {
+        "quake_heatmap": views.heat_cells(qs, 1.0, weight="magnitude"),
+        "quake_map_center": views.map_center(qs),
+        "fire_heatmap": views.heat_cells(fs, 1.0),
+        "fire_map_center": views.map_center(fs),
+        "magnitude_histogram": views.magnitude_histogram(qs),
+        "quake_minute_timeline": views.minute_timeline(qs),
+        "top_quake_regions": views.top_k(qs, "region", 10),
+        "top_fire_countries": views.top_k(fs, "country_code", 10),
+        "depth_histogram": views.depth_histogram(qs, 30),
+        "magnitude_vs_depth": views.magnitude_vs_depth(qs),
+    }
+    out = None
+    for name, df in panels.items():
+        part = df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    return out
