@@ -1,4 +1,7 @@
-"""Sphere geometry on latitude / longitude columns in degrees."""
+"""Sphere geometry on latitude / longitude columns in degrees.
+
+Arguments are column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,18 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def unit_vector(lat: str, lon: str) -> tuple[Column, Column, Column]:
+    """Point on the unit sphere; wraps at the antimeridian and poles by itself."""
+    p, l = f"radians({lat})", f"radians({lon})"
+    return (F.expr(f"cos({p}) * cos({l})"), F.expr(f"cos({p}) * sin({l})"), F.expr(f"sin({p})"))
 
 
-def unit_vector(lat, lon) -> tuple[Column, Column, Column]:
-    """Point on the unit sphere; wraps at the antimeridian and poles by itself."""
-    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
-    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
+def haversine_km_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float = EARTH_RADIUS_KM) -> str:
+    a = (f"power(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* power(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"{2 * radius_km} * asin(sqrt(least({a}, 1.0D)))"
 
 
-def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance by the haversine formula."""
-    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
-    dphi = p2 - p1
-    dlam = F.radians(_col(lon2)) - F.radians(_col(lon1))
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return F.expr(haversine_km_sql(lat1, lon1, lat2, lon2, radius_km))

@@ -1,8 +1,9 @@
 """UTC time parsing and formatting.
 
-Every expression here carries its own zone (an explicit offset when parsing,
-integer arithmetic on epoch values when formatting), so results do not depend
-on the session time zone.
+Every expression carries its own zone (an explicit offset when parsing,
+integer arithmetic on epoch values when formatting), so results do not
+depend on the session time zone. Arguments are column names or SQL
+expressions; each function returns one Column built from SQL text.
 """
 
 from __future__ import annotations
@@ -10,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_MINUTE = 60_000_000
-MILLIS_PER_DAY = 86_400_000
-
 # Publisher text form of an instant, with and without the 6-digit fraction.
 ISO_WITH_FRACTION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ISO_WITHOUT_FRACTION = "yyyy-MM-dd'T'HH:mm:ssXXX"
@@ -21,70 +18,72 @@ ISO_WITHOUT_FRACTION = "yyyy-MM-dd'T'HH:mm:ssXXX"
 ARCHIVE_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def iso_from_epoch_millis_sql(ms: str) -> str:
+    """SQL for epoch milliseconds as `yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00`."""
+    mod = f"pmod({ms}, 86400000)"
+    return (
+        f"CASE WHEN {ms} IS NULL OR {ms} = 0 THEN CAST(NULL AS STRING) ELSE concat("
+        f"CAST(date_from_unix_date(CAST(({ms} - {mod}) DIV 86400000 AS INT)) AS STRING), 'T', "
+        f"lpad(CAST({mod} DIV 3600000 AS STRING), 2, '0'), ':', "
+        f"lpad(CAST(pmod({mod} DIV 60000, 60) AS STRING), 2, '0'), ':', "
+        f"lpad(CAST(pmod({mod} DIV 1000, 60) AS STRING), 2, '0'), "
+        f"CASE WHEN pmod({ms}, 1000) = 0 THEN '' "
+        f"ELSE concat('.', lpad(CAST(pmod({ms}, 1000) AS STRING), 3, '0'), '000') END, '+00:00') END")
 
 
-def iso_from_epoch_millis(ms) -> Column:
-    """Epoch milliseconds as `yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00`.
+def iso_from_epoch_millis(ms: str) -> Column:
+    """Epoch milliseconds as publisher text; the fraction is left out when the
+    millisecond part is zero; null or zero input gives null."""
+    return F.expr(iso_from_epoch_millis_sql(ms))
 
-    The fraction is left out when the millisecond part is zero; null or zero
-    input gives null.
-    """
-    ms = _col(ms)
-    ms_of_day = F.pmod(ms, F.lit(MILLIS_PER_DAY))
-    day = ((ms - ms_of_day) / F.lit(MILLIS_PER_DAY)).cast("int")
-    hh = F.lpad((ms_of_day / 3_600_000).cast("int").cast("string"), 2, "0")
-    mi = F.lpad((F.pmod(ms_of_day / 60_000, F.lit(60))).cast("int").cast("string"), 2, "0")
-    ss = F.lpad((F.pmod(ms_of_day / 1_000, F.lit(60))).cast("int").cast("string"), 2, "0")
-    frac = F.pmod(ms_of_day, F.lit(1000))
-    frac_text = F.when(frac == 0, F.lit("")).otherwise(
-        F.concat(F.lit("."), F.lpad(frac.cast("string"), 3, "0"), F.lit("000")))
-    text = F.concat(F.date_from_unix_date(day).cast("string"), F.lit("T"), hh, F.lit(":"), mi,
-                    F.lit(":"), ss, frac_text, F.lit("+00:00"))
-    return F.when(ms.isNull() | (ms == 0), F.lit(None).cast("string")).otherwise(text)
-
-
-def iso_instant(text) -> Column:
+
+def iso_instant_sql(text: str) -> str:
+    return (f"coalesce(try_to_timestamp({text}, \"{ISO_WITH_FRACTION}\"), "
+            f"try_to_timestamp({text}, \"{ISO_WITHOUT_FRACTION}\"))")
+
+
+def iso_instant(text: str) -> Column:
     """Parse publisher instant text; both the fraction and no-fraction forms."""
-    text = _col(text)
-    return F.coalesce(F.try_to_timestamp(text, F.lit(ISO_WITH_FRACTION)),
-                      F.try_to_timestamp(text, F.lit(ISO_WITHOUT_FRACTION)))
+    return F.expr(iso_instant_sql(text))
 
 
-def archive_instant(text) -> Column:
+def archive_instant(text: str) -> Column:
     """Parse the millisecond timestamp text of archive files."""
-    return F.try_to_timestamp(_col(text), F.lit(ARCHIVE_TIMESTAMP))
+    return F.expr(f"try_to_timestamp({text}, \"{ARCHIVE_TIMESTAMP}\")")
 
 
-def midnight_of_date(text) -> Column:
+def midnight_of_date_sql(text: str) -> str:
+    return f"try_to_timestamp(concat({text}, ' +00:00'), 'yyyy-MM-dd XXX')"
+
+
+def midnight_of_date(text: str) -> Column:
     """`yyyy-MM-dd` text as midnight UTC; anything else gives null."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit(" +00:00")), F.lit("yyyy-MM-dd XXX"))
+    return F.expr(midnight_of_date_sql(text))
+
+
+def fire_acq_datetime_sql(acq_date: str, acq_time: str) -> str:
+    t = acq_time
+    valid = f"{t} IS NOT NULL AND {t} >= 0 AND {t} <= 9999 AND {t} DIV 100 <= 23 AND pmod({t}, 100) <= 59"
+    offset = f"(CAST({t} DIV 100 AS BIGINT) * 3600 + CAST(pmod({t}, 100) AS BIGINT) * 60) * 1000000"
+    return (f"CASE WHEN {valid} THEN timestamp_micros(unix_micros({midnight_of_date_sql(acq_date)}) + {offset}) END")
 
 
-def fire_acq_datetime(acq_date, acq_time) -> Column:
+def fire_acq_datetime(acq_date: str, acq_time: str) -> Column:
     """Acquisition instant from the date text and the unpadded HHMM integer.
 
     5 means 00:05. Null when the date is not a real `yyyy-MM-dd` date or the
     time is null, negative, longer than four digits, or not a valid HHMM.
     """
-    t = _col(acq_time)
-    hours = (t / 100).cast("int")
-    minutes = F.pmod(t, F.lit(100))
-    valid = t.isNotNull() & (t >= 0) & (t <= 9999) & (hours <= 23) & (minutes <= 59)
-    day = midnight_of_date(acq_date)
-    offset = (hours.cast("long") * 3600 + minutes.cast("long") * 60) * 1_000_000
-    return F.when(valid, F.timestamp_micros(F.unix_micros(day) + offset))
+    return F.expr(fire_acq_datetime_sql(acq_date, acq_time))
 
 
-def utc_date(ts) -> Column:
+def utc_date(ts: str) -> Column:
     """UTC calendar date of an instant."""
-    micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(
-        ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int"))
+    m = f"unix_micros({ts})"
+    return F.expr(f"date_from_unix_date(CAST(({m} - pmod({m}, 86400000000)) DIV 86400000000 AS INT))")
 
 
-def utc_minute(ts) -> Column:
+def utc_minute(ts: str) -> Column:
     """Instant truncated to its whole UTC minute."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_MINUTE)))
+    m = f"unix_micros({ts})"
+    return F.expr(f"timestamp_micros({m} - pmod({m}, 60000000))")

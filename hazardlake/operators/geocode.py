@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
-from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
+from hazardlake.session import materialize, work_dir
+from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS, spread
 
 # Lattice spacings in chord units of the unit sphere (about 100 km, 400 km,
 # 1600 km and 6400 km); powers of two keep the cell arithmetic exact.
@@ -35,8 +36,10 @@ _SPAN = 1 << 20
 _ACCEPT_MARGIN = 1 - 1e-9
 
 
-def _vertex_key(ix: Column, iy: Column, iz: Column) -> Column:
-    return ((ix + _BIAS) * (_SPAN * _SPAN) + (iy + _BIAS) * _SPAN + (iz + _BIAS)).cast("long")
+def _vertex_key_sql(x: str, y: str, z: str, h: float, rounding: str, offsets=(0, 0, 0)) -> str:
+    """SQL for the packed integer key of a lattice point of spacing h."""
+    parts = [f"(floor({c} / {h!r}D{rounding}) + {o + _BIAS})" for c, o in zip((x, y, z), offsets)]
+    return f"CAST({parts[0]} * {_SPAN * _SPAN} + {parts[1]} * {_SPAN} + {parts[2]} AS BIGINT)"
 
 
 class PlaceIndex:
@@ -44,25 +47,32 @@ class PlaceIndex:
 
     def __init__(self, places: DataFrame, spacings=LEVEL_SPACINGS,
                  max_broadcast_places: int = DEFAULT_BROADCAST_ROWS):
-        valid = (F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                 & ~F.isnan("lat") & ~F.isnan("lon"))
+        valid = F.expr("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
+        spark = places.sparkSession
+        root = work_dir(spark, "place_index")
         self.places = places.where(valid).select("place_id", "cc", "lat", "lon")
-        n_places = self.places.count()
-        # Each level lists every place 8 times.
-        self.broadcast = n_places <= max_broadcast_places
         x, y, z = unit_vector("lat", "lon")
         pts = self.places.select("place_id", x.alias("x"), y.alias("y"), z.alias("z"))
-        entry = F.struct("place_id", "x", "y", "z")
-        self.levels = []
-        for h in spacings:
-            cx, cy, cz = (F.floor(F.col(c) / h) for c in ("x", "y", "z"))
-            keys = [_vertex_key(cx + dx, cy + dy, cz + dz) for dx, dy, dz in product((0, 1), repeat=3)]
-            table = (pts.select(F.explode(F.array(*keys)).alias("vkey"), entry.alias("p"))
-                     .groupBy("vkey").agg(F.collect_list("p").alias("cands")))
-            self.levels.append((h, table))
-        everything = pts.select(F.lit(0).cast("long").alias("vkey"), entry.alias("p")) \
-            .groupBy("vkey").agg(F.collect_list("p").alias("cands"))
-        self.levels.append((None, everything))
+        entry = F.expr("named_struct('place_id', place_id, 'x', x, 'y', y, 'z', z)")
+        keyed = []
+        for level, h in enumerate(spacings):
+            keys = ", ".join(_vertex_key_sql("x", "y", "z", h, "", o) for o in product((0, 1), repeat=3))
+            keyed.append(pts.select(F.lit(level).alias("level"), F.expr(f"explode(array({keys}))").alias("vkey"),
+                                    entry.alias("p")))
+        keyed.append(pts.select(F.lit(len(spacings)).alias("level"), F.lit(0).cast("long").alias("vkey"),
+                                entry.alias("p")))
+        union = keyed[0]
+        for part in keyed[1:]:
+            union = union.unionByName(part)
+        # Written once; each level's lookup is then a filtered scan of it.
+        self.table = materialize(union.groupBy("level", "vkey").agg(F.collect_list("p").alias("cands")),
+                                 f"{root}/lattice")
+        self.levels = list(spacings) + [None]
+        # The last level lists every place once: its size is the gazetteer's
+        # size, checked here rather than assumed before broadcasting.
+        n_places = (self.table.where(F.col("level") == len(spacings)).select(F.size("cands").alias("n"))
+                    .first())
+        self.broadcast = (n_places.n if n_places else 0) <= max_broadcast_places
 
     def _side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.broadcast else df
@@ -72,35 +82,30 @@ class PlaceIndex:
 
         Rows with a null or NaN coordinate are dropped.
         """
-        valid = (F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
+        valid = F.expr(f"{lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lon})")
         x, y, z = unit_vector(lat, lon)
-        cur = df.where(valid).withColumns({"_gx": x, "_gy": y, "_gz": z})
-        cur = cur.withColumns({"_best": F.lit(None).cast("struct<d2:double,place_id:bigint>"),
-                               "_done": F.lit(False)})
+        cur = spread(df.where(valid)).withColumns({
+            "_gx": x, "_gy": y, "_gz": z,
+            "_best": F.lit(None).cast("struct<d2:double,place_id:bigint>"), "_done": F.lit(False)})
         # Rows already answered look up a key that never matches; it is spread
         # over many values so a shuffle join fallback sees no single hot key.
-        miss = -1 - F.pmod(F.xxhash64("_gx", "_gy", "_gz"), F.lit(4096))
-        for level, (h, table) in enumerate(self.levels):
-            kcol, ccol = f"_k{level}", f"_c{level}"
+        miss = "-1 - pmod(xxhash64(_gx, _gy, _gz), 4096)"
+        for level, h in enumerate(self.levels):
+            kcol, ccol, lcol = f"_k{level}", f"_c{level}", f"_l{level}"
+            key = "0L" if h is None else _vertex_key_sql("_gx", "_gy", "_gz", h, " + 0.5D")
+            cur = cur.withColumns({kcol: F.expr(f"CASE WHEN NOT _done THEN {key} ELSE {miss} END"),
+                                   lcol: F.lit(level)})
+            t = self.table.select(F.col("level").alias(lcol), F.col("vkey").alias(kcol), F.col("cands").alias(ccol))
+            cur = cur.join(self._side(t), [lcol, kcol], "left")
+            found = (f"array_min(transform({ccol}, p -> named_struct("
+                     f"'d2', (p.x - _gx) * (p.x - _gx) + (p.y - _gy) * (p.y - _gy) + (p.z - _gz) * (p.z - _gz), "
+                     f"'place_id', p.place_id)))")
+            cur = cur.withColumn("_best", F.expr(f"CASE WHEN _done THEN _best ELSE {found} END")).drop(kcol, ccol, lcol)
             if h is None:
-                key = F.lit(0).cast("long")
+                cur = cur.withColumn("_done", F.lit(True))
             else:
-                key = _vertex_key(*(F.floor(F.col(c) / h + 0.5) for c in ("_gx", "_gy", "_gz")))
-            cur = cur.withColumn(kcol, F.when(~F.col("_done"), key).otherwise(miss))
-            t = table.withColumnRenamed("vkey", kcol).withColumnRenamed("cands", ccol)
-            cur = cur.join(self._side(t), kcol, "left")
-            found = F.array_min(F.transform(F.col(ccol), lambda p: F.struct(
-                (F.pow(p["x"] - F.col("_gx"), 2) + F.pow(p["y"] - F.col("_gy"), 2)
-                 + F.pow(p["z"] - F.col("_gz"), 2)).alias("d2"),
-                p["place_id"].alias("place_id"))))
-            best = F.when(F.col("_done"), F.col("_best")).otherwise(found)
-            cur = cur.withColumn("_best", best).drop(kcol, ccol)
-            if h is None:
-                done = F.lit(True)
-            else:
-                within = F.col("_best.d2") <= F.lit((h / 2) ** 2 * _ACCEPT_MARGIN)
-                done = F.col("_done") | F.coalesce(within, F.lit(False))
-            cur = cur.withColumn("_done", done)
+                limit = (h / 2) ** 2 * _ACCEPT_MARGIN
+                cur = cur.withColumn("_done", F.expr(f"_done OR coalesce(_best.d2 <= {limit!r}D, false)"))
         named = self.places.select(F.col("place_id").alias("_pid"), F.col("cc").alias("_cc"),
                                    F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
         cur = cur.withColumn("_pid", F.col("_best.place_id")).join(self._side(named), "_pid", "left")

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.operators.fires import FRESH_HOURS
-from hazardlake.sources.tables import broadcast_if_small
 
 FIRE_CAP = 50
 
@@ -57,6 +56,7 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, in
     unchanged.
     """
     spark = cands.sparkSession
+    cands = stash(cands, 0)
     published = spark.createDataFrame([], "key string, fo struct<fetched_at:timestamp,fetch_id:bigint>")
     rnd = 0
     while True:
@@ -71,6 +71,9 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, in
 
 
 def fire_message_rows(rows: DataFrame, picks: DataFrame) -> DataFrame:
-    """Message fields of the published rows; picks are at most `cap` per fetch."""
-    p = broadcast_if_small(picks.select("fetch_id", "row_no", "key"))
-    return rows.join(p, ["fetch_id", "row_no"], "inner")
+    """Message fields of the published rows (at most `cap` per fetch).
+
+    Picks come from a stored table, so the planner sizes the join from its
+    file size: a broadcast while small, a shuffle join beyond.
+    """
+    return rows.join(picks.select("fetch_id", "row_no", "key"), ["fetch_id", "row_no"], "inner")

@@ -50,7 +50,7 @@ def flatten_features(features: DataFrame) -> DataFrame:
     coords = f["geometry"]["coordinates"]
     fields = {
         "id": f["id"], "place": p["place"], "magnitude": p["mag"], "magType": p["magType"],
-        "time": p["time"], "time_str": iso_from_epoch_millis(p["time"]),
+        "time": p["time"], "time_str": iso_from_epoch_millis("f.properties.time"),
         "longitude": F.get(coords, 0), "latitude": F.get(coords, 1), "depth": F.get(coords, 2),
         "tsunami": F.coalesce(p["tsunami"].cast("string"), F.lit("None")),
         "sig": p["sig"], "type": p["type"], "status": p["status"], "gap": p["gap"], "rms": p["rms"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.text import region_of
-from hazardlake.functions.timefmt import iso_instant, utc_date
+from hazardlake.functions.timefmt import iso_instant_sql, utc_date
 from hazardlake.operators.geocode import PlaceIndex
 
 
@@ -33,7 +33,7 @@ def country_counts(quakes: DataFrame, places: DataFrame | PlaceIndex) -> DataFra
 
 def daily_counts(quakes: DataFrame, sightings: DataFrame) -> DataFrame:
     """Events per UTC day and hazard: quakes by origin day, fires by acquisition day."""
-    q = (quakes.select(utc_date(iso_instant("time_str")).alias("day"))
+    q = (quakes.select(utc_date(iso_instant_sql("time_str")).alias("day"))
          .where(F.col("day").isNotNull()).withColumn("hazard", F.lit("earthquake")))
     f = (sightings.where(F.col("acq_datetime").isNotNull())
          .select(utc_date("acq_datetime").alias("day")).withColumn("hazard", F.lit("wildfire")))

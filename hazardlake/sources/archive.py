@@ -38,7 +38,7 @@ def split_lines(lines: DataFrame, fields) -> DataFrame:
 def _typed(name: str, dtype: T.DataType):
     raw = F.col(f"_f.{name}")
     if isinstance(dtype, T.TimestampType):
-        return archive_instant(raw).alias(name)
+        return archive_instant(f"_f.`{name}`").alias(name)
     if isinstance(dtype, T.StringType):
         return raw.alias(name)
     return raw.try_cast(dtype).alias(name)

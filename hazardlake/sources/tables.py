@@ -22,3 +22,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy row work.
+
+    Only inputs with fewer partitions than the default parallelism (a single
+    small file, for instance) are repartitioned; inputs that already span
+    many files are left alone, so this is free at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -54,8 +54,11 @@ class PublisherCheckpoint:
     def messages(self, schema: str) -> DataFrame:
         return self._read("messages", schema)
 
-    def write(self, kind: str, run: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{kind}/run={run}")
+    def write(self, kind: str, run: int, df: DataFrame) -> DataFrame:
+        """Write one run's rows (replacing a replayed run's) and read them back."""
+        path = f"{self.root}/{kind}/run={run}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def commit(self, run: int, marker: dict) -> None:
         record = json.dumps({"run": run, **marker})
@@ -94,23 +97,26 @@ QUAKE_MESSAGE_SCHEMA = ("id string, place string, magnitude double, magType stri
 
 
 def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
-                        max_polls: int | None = None) -> int:
-    """Publish the next `max_polls` polls (all pending when None); returns polls taken."""
+                        max_polls: int | None = None) -> dict | None:
+    """Publish the next `max_polls` polls (all pending when None).
+
+    Returns the new marker, or None when no poll was pending.
+    """
     ck = PublisherCheckpoint(spark, checkpoint)
     last = ck.last()
     chunk, marker = _next_chunk(polls.select("poll_id", "fetched_at", "http_status", "features"),
                                 "fetched_at", "poll_id", last, max_polls)
     if marker is None:
-        return 0
+        return None
     run = ck.next_run()
     first = quakes.first_valid_quakes(quakes.land_quake_features(chunk))
     fresh = publish.new_quakes(first, ck.seen().withColumnRenamed("key", "id"))
-    out = fresh.join(quakes.quake_messages(fresh).withColumn("id", F.col("key").cast("string")), "id") \
-        .withColumn("topic", F.lit(QUAKE_TOPIC))
-    ck.write("messages", run, out.select(*QUAKE_MESSAGE_SCHEMA_COLS))
-    ck.write("seen", run, out.select(F.col("id").alias("key")))
+    value = F.to_json(F.struct(*QUAKE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
+    out = fresh.withColumns({"key": F.col("id").cast("binary"), "value": value, "topic": F.lit(QUAKE_TOPIC)})
+    written = ck.write("messages", run, out.select(*QUAKE_MESSAGE_SCHEMA_COLS))
+    ck.write("seen", run, written.select(F.col("id").alias("key")))
     ck.commit(run, marker)
-    return chunk.select("poll_id").distinct().count()
+    return marker
 
 
 QUAKE_MESSAGE_SCHEMA_COLS = [c.split()[0] for c in QUAKE_MESSAGE_SCHEMA.split(", ")]
@@ -128,13 +134,16 @@ FIRE_MESSAGE_SCHEMA_COLS = [c.split()[0] for c in FIRE_MESSAGE_SCHEMA.split(", "
 
 
 def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: DataFrame, checkpoint: str,
-                       max_fetches: int | None = None, cap: int = publish.FIRE_CAP) -> int:
-    """Publish the next `max_fetches` fetches (all pending when None); returns fetches taken."""
+                       max_fetches: int | None = None, cap: int = publish.FIRE_CAP) -> dict | None:
+    """Publish the next `max_fetches` fetches (all pending when None).
+
+    Returns the new marker, or None when no fetch was pending.
+    """
     ck = PublisherCheckpoint(spark, checkpoint)
     rows = fires.normalize_fires(fires.with_fetch(detections, fetches))
     chunk, marker = _next_chunk(rows, "fetched_at", "fetch_id", ck.last(), max_fetches)
     if marker is None:
-        return 0
+        return None
     run = ck.next_run()
     cands = publish.fresh_candidates(chunk).join(ck.seen(), "key", "left_anti")
 
@@ -147,10 +156,10 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     msgs = publish.fire_message_rows(chunk, picks)
     value = F.to_json(F.struct(*FIRE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
     out = msgs.withColumns({"value": value, "topic": F.lit(FIRE_TOPIC)})
-    ck.write("messages", run, out.select(*FIRE_MESSAGE_SCHEMA_COLS))
-    ck.write("seen", run, out.select("key"))
+    written = ck.write("messages", run, out.select(*FIRE_MESSAGE_SCHEMA_COLS))
+    ck.write("seen", run, written.select("key"))
     ck.commit(run, marker)
-    return chunk.select("fetch_id").distinct().count()
+    return marker
 
 
 def published_fires(spark: SparkSession, checkpoint: str) -> DataFrame:
