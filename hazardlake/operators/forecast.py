@@ -12,8 +12,11 @@ of at least one such quake within the horizon:
 
 The b-value of a cell is shrunk towards the global b-value with weight
 n / (n + prior_n), so sparse cells borrow strength from the whole catalog.
-Each cell is one partial-aggregated group; only three global scalars (time
-span and global b-value inputs) are read on the driver.
+Cells are ranked twice: `hotspot_rank` by the rate of all quakes (where
+quakes keep happening) and `risk_rank` by the probability of a target-size
+quake (long-term risk). Each cell is one partial-aggregated group; only
+three global scalars (time span and global b-value input) are read on the
+driver.
 """
 
 from __future__ import annotations
@@ -58,10 +61,14 @@ def hotspot_forecast(quakes: DataFrame, cell: float = 2.0, mc: float = 2.5, dm:
         b.alias("b_value"),
         rate.alias("target_daily_rate"),
         (1 - F.exp(-rate * F.lit(horizon_days))).alias("probability"))
-    rank = F.row_number().over(Window.orderBy(F.col("probability").desc(), F.col("quakes").desc(),
+    # One row per occupied cell: the ranking windows see at most the number
+    # of grid cells (16,200 at 2 degrees), not the number of quakes.
+    risk = F.row_number().over(Window.orderBy(F.col("probability").desc(), F.col("quakes").desc(),
                                               "cell_lat", "cell_lon"))
-    return out.withColumn("risk_rank", rank)
+    hot = F.row_number().over(Window.orderBy(F.col("daily_rate").desc(), F.col("probability").desc(),
+                                             "cell_lat", "cell_lon"))
+    return out.withColumn("risk_rank", risk).withColumn("hotspot_rank", hot)
 
 
 FORECAST_SCHEMA = ("cell_lat bigint, cell_lon bigint, quakes bigint, max_magnitude double, daily_rate double, "
-                   "b_value double, target_daily_rate double, probability double, risk_rank int")
+                   "b_value double, target_daily_rate double, probability double, risk_rank int, hotspot_rank int")

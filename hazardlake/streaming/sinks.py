@@ -18,9 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 # quoted empty field = empty string, microsecond timestamps.
 _NULL_TOKEN = "\u0001"
 CSV_WRITE_OPTIONS = {"header": "false", "escape": "\\", "quote": '"',
-                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ_OPTIONS = {"header": "false", "escape": "\\", "quote": '"', "nullValue": _NULL_TOKEN,
                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "multiLine": "true",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "mode": "PERMISSIVE"}
 
 
