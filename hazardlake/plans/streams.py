@@ -99,10 +99,8 @@ def fire_country_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dedup(spark, data_dir, topic, name):
-    wd = work_dir(spark, name)
     df = first_record_per_key(stream_topic(spark, topic_path(data_dir), topic))
-    start_parquet(df, f"{wd}/first", f"{wd}/checkpoint", name=name).awaitTermination()
-    return spark.read.schema(FIRST_RECORD).parquet(f"{wd}/first")
+    return _counted(spark, df, ["key"], FIRST_RECORD, name)
 
 
 def quake_topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,23 @@
-"""First record of every key, kept with checkpointed per-key state.
+"""First record of every key of a topic, kept in checkpointed state.
 
-Records of one key reach the state in offset order across micro-batches
-(a topic partition is read in order); within a micro-batch the lowest offset
-wins. A key, once emitted, never emits again, however late a record comes.
+A streaming aggregation keeps, per key, the record with the lowest offset
+(`min_by` on the offset). Records of one key are combined map-side before the
+shuffle, so a key that holds a large share of the topic never lands whole
+in one task, and the answer does not depend on the order in which records
+arrive. No watermark is set: a record is never dropped for lateness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FIRST_RECORD = "key string, offset bigint, value string"
 
 
-def _keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["offset"].idxmin()]
-            if best is None or row["offset"] < best["offset"]:
-                best = row
-    if state.exists or best is None:
-        return
-    state.update((int(best["offset"]),))
-    yield pd.DataFrame({"key": [key[0]], "offset": [int(best["offset"])], "value": [best["value"]]})
-
-
 def first_record_per_key(records: DataFrame) -> DataFrame:
-    """Stream of (key, offset, value): one row per key, its lowest offset."""
+    """Per key: (key, offset, value) of its lowest-offset record."""
     keyed = records.where(F.col("key").isNotNull()).select(
         F.col("key").cast("string").alias("key"), "offset", F.col("value").cast("string").alias("value"))
-    return keyed.groupBy("key").applyInPandasWithState(
-        _keep_first, FIRST_RECORD, "offset bigint", "append", GroupStateTimeout.NoTimeout)
+    return (keyed.groupBy("key").agg(F.min_by(F.struct("offset", "value"), "offset").alias("first"))
+            .select("key", F.col("first.offset").alias("offset"), F.col("first.value").alias("value")))

@@ -26,27 +26,28 @@ class PublisherCheckpoint:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _committed(self) -> list[dict]:
+    def last(self) -> dict | None:
+        """Marker of the last committed run (one row read on the driver)."""
         try:
-            rows = self.spark.read.text(f"{self.root}/commits").collect()
+            commits = self.spark.read.text(f"{self.root}/commits")
         except AnalysisException:
-            return []
-        return sorted((json.loads(r.value) for r in rows), key=lambda c: c["run"])
-
-    def last(self) -> dict | None:
-        runs = self._committed()
-        return runs[-1] if runs else None
+            return None
+        row = commits.agg(F.max_by("value", F.get_json_object("value", "$.run").cast("int")).alias("v")).first()
+        return json.loads(row.v) if row and row.v else None
 
     def next_run(self) -> int:
         last = self.last()
         return 0 if last is None else last["run"] + 1
 
     def _read(self, kind: str, schema: str) -> DataFrame:
-        runs = [c["run"] for c in self._committed()]
-        if not runs:
+        """Rows of committed runs. Runs commit in order and a run number is
+        reused only by the replay of an uncommitted run, so the committed runs
+        are exactly those up to the last marker: a partition filter."""
+        last = self.last()
+        if last is None:
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.option("basePath", f"{self.root}/{kind}").schema(schema + ", run int")
-                .parquet(*[f"{self.root}/{kind}/run={r}" for r in runs]).drop("run"))
+        return (self.spark.read.schema(schema + ", run int").parquet(f"{self.root}/{kind}")
+                .where(F.col("run") <= last["run"]).drop("run"))
 
     def seen(self) -> DataFrame:
         return self._read("seen", "key string")
