@@ -16,7 +16,7 @@ from hazardlake.session import work_dir
 from hazardlake.sources.tables import read_table
 from hazardlake.sources.topics import FIRE_TOPIC, QUAKE_TOPIC, stream_topic
 from hazardlake.streaming import counts
-from hazardlake.streaming.alerts import fire_alerts, quake_alerts
+from hazardlake.streaming.alerts import fire_alerts, fire_level_alerts, quake_alerts
 from hazardlake.streaming.archive import (
     DECODERS, decoded_stream, read_archive_by_day, read_topic_archive, start_archive_by_day,
     start_topic_archive,
@@ -75,6 +75,15 @@ def fire_alert_stream(spark: SparkSession, data_dir: str, level: str = "nominal"
     return _alerts(spark, data_dir, FIRE_TOPIC, lambda d: fire_alerts(d, level), "fire_alert_stream")
 
 
+def fire_confidence_alerts(spark: SparkSession, data_dir: str, level: str = "nominal") -> DataFrame:
+    """Fire records whose confidence class (from VIIRS codes or MODIS
+    percentages) equals `level`, streamed to an alert table."""
+    wd = work_dir(spark, "fire_confidence_alerts")
+    df = fire_level_alerts(decoded_stream(spark, topic_path(data_dir), FIRE_TOPIC), level)
+    start_parquet(df, f"{wd}/alerts", f"{wd}/checkpoint", name="fire_confidence_alerts").awaitTermination()
+    return spark.read.parquet(f"{wd}/alerts")
+
+
 def _counted(spark, df, keys, schema, name):
     wd = work_dir(spark, name)
     start_change_log(df, f"{wd}/log", f"{wd}/checkpoint", name=name).awaitTermination()

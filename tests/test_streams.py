@@ -65,3 +65,31 @@ def test_monitor_archives_everything(spark, sf01):
     got = {r.stream: r.rows for r in streams.hazard_stream_monitor(spark, sf01).collect()}
     assert got == {"earthquake_stream": len(brute.decoded_quakes(sf01)),
                    "wildfire_stream": len(brute.decoded_fires(sf01))}
+
+
+def test_confidence_class_alerts(spark, sf01, odd):
+    classes = {"l": "low", "n": "nominal", "h": "high"}
+
+    def level(c):
+        if c is None:
+            return None
+        t = c.strip().lower()
+        if t in classes:
+            return classes[t]
+        if t in ("low", "nominal", "high"):
+            return t
+        try:
+            v = float(t)
+        except ValueError:
+            return None
+        if 80 <= v <= 100:
+            return "high"
+        if 30 <= v < 80:
+            return "nominal"
+        return "low" if 0 <= v < 30 else None
+
+    for d in (sf01, odd):
+        want = [(*r, "nominal") for r in brute.decoded_fires(d) if level(r[10]) == "nominal"]
+        got = streams.fire_confidence_alerts(spark, d)
+        assert got.count() > 0
+        assert_same_rows(got, want, "confidence classes")
