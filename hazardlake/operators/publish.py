@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hazardlake.operators.fires import FRESH_HOURS
+from hazardlake.schemas import FIRE_MESSAGE_NAMES
 
 FIRE_CAP = 50
 
@@ -32,18 +33,25 @@ def new_quakes(first_valid: DataFrame, seen_ids: DataFrame) -> DataFrame:
 
 
 def fresh_candidates(rows: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:
-    """First occurrence of each event key in each fetch, among fresh rows."""
+    """First occurrence of each event key in each fetch, among fresh rows.
+
+    Each candidate carries its row's message fields (`m`), so publishing
+    needs no second pass over the feed rows.
+    """
     fresh = rows.where(F.col("acq_datetime").isNotNull() & (
         F.col("acq_datetime") >= F.col("fetched_at") - F.expr(f"INTERVAL {fresh_hours} HOURS")))
+    first = F.min_by(F.struct("row_no", F.struct(*FIRE_MESSAGE_NAMES).alias("m")), "row_no")
     return (fresh.groupBy("fetch_id", "fetched_at", F.col("event_key").alias("key"))
-            .agg(F.min("row_no").alias("row_no"))
-            .withColumn("fo", F.struct("fetched_at", "fetch_id")))
+            .agg(first.alias("_first"))
+            .select("fetch_id", "fetched_at", "key", F.col("_first.row_no").alias("row_no"),
+                    F.col("_first.m").alias("m"), F.struct("fetched_at", "fetch_id").alias("fo")))
 
 
 def _publish_step(cands: DataFrame, published: DataFrame, cap: int) -> DataFrame:
     """Per fetch, the first `cap` candidates not published by an earlier fetch."""
     p = published.select("key", F.col("fo").alias("pub_fo"))
-    eligible = cands.join(p, "key", "left").where(F.col("pub_fo").isNull() | (F.col("pub_fo") >= F.col("fo")))
+    eligible = (cands.select("fetch_id", "key", "row_no", "fo").join(p, "key", "left")
+                .where(F.col("pub_fo").isNull() | (F.col("pub_fo") >= F.col("fo"))))
     rank = F.row_number().over(Window.partitionBy("fetch_id").orderBy("row_no"))
     return eligible.withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r", "pub_fo")
 
@@ -51,29 +59,30 @@ def _publish_step(cands: DataFrame, published: DataFrame, cap: int) -> DataFrame
 def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Published (fetch_id, key, row_no) rows: the fixed point of `_publish_step`.
 
-    `stash(df, round)` materializes each round's map so rounds do not stack
-    lineage. Rounds stop when the map of key -> earliest publishing fetch is
-    unchanged.
+    Each round writes the new map of key -> earliest publishing fetch with
+    `stash(df, round)` (so rounds do not stack lineage) and counts, in the
+    same job, the keys whose entry changed; rounds stop when none did.
     """
     spark = cands.sparkSession
-    cands = stash(cands, 0)
     published = spark.createDataFrame([], "key string, fo struct<fetched_at:timestamp,fetch_id:bigint>")
     rnd = 0
     while True:
         rnd += 1
-        step = stash(_publish_step(cands, published, cap), rnd)
-        new_map = step.groupBy("key").agg(F.min("fo").alias("fo"))
-        changed = (new_map.join(published.withColumnRenamed("fo", "old"), "key", "full_outer")
-                   .where(~F.col("fo").eqNullSafe(F.col("old"))).limit(1).count())
-        if not changed:
-            return step.select("fetch_id", "key", "row_no")
-        published = new_map
+        new_map = _publish_step(cands, published, cap).groupBy("key").agg(F.min("fo").alias("fo"))
+        diff = new_map.join(published.withColumnRenamed("fo", "old"), "key", "full_outer")
+        changes = Observation(f"publish_round_{rnd}")
+        observed = diff.observe(changes, F.count(F.when(~F.col("fo").eqNullSafe(F.col("old")), 1)).alias("n"))
+        stored = stash(observed.where(F.col("fo").isNotNull()).select("key", "fo"), rnd)
+        if changes.get["n"] == 0:
+            return stash(_publish_step(cands, stored, cap), rnd + 1).select("fetch_id", "key", "row_no")
+        published = stored
 
 
-def fire_message_rows(rows: DataFrame, picks: DataFrame) -> DataFrame:
-    """Message fields of the published rows (at most `cap` per fetch).
+def fire_message_rows(cands: DataFrame, picks: DataFrame) -> DataFrame:
+    """Message fields of the published candidates (at most `cap` per fetch).
 
-    Picks come from a stored table, so the planner sizes the join from its
-    file size: a broadcast while small, a shuffle join beyond.
+    Both sides are stored tables, so the planner sizes the join from their
+    file sizes: a broadcast while picks are small, a shuffle join beyond.
     """
-    return rows.join(picks.select("fetch_id", "row_no", "key"), ["fetch_id", "row_no"], "inner")
+    return (cands.join(picks.select("fetch_id", "key"), ["fetch_id", "key"], "left_semi")
+            .select("fetch_id", "key", "m.*"))

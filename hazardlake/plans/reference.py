@@ -39,6 +39,9 @@ def reference_sql() -> dict[str, str]:
         "region_magnitude_summary": statement("region_magnitude_summary"),
         "fire_feed_rejects": statement("fire_time_rejects"),
         "fire_first_sightings": statement("fire_first_sightings"),
+        "fire_feed_landing": statement("fire_feed_landing"),
+        "quake_country_counts": statement("quake_country_counts"),
+        "hazard_daily_counts": statement("hazard_daily_counts"),
         "fire_country_geocode": statement("nearest_place_brute_force"),
         "quake_topic_compaction": statement("quake_topic_compaction"),
         "quake_topic_dedup_stream": statement("first_record_per_key", topic="earthquakes"),

@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hazardlake.operators import fires, publish, quakes
 from hazardlake.schemas import FIRE_MESSAGE_NAMES, QUAKE_MESSAGE_NAMES
+from hazardlake.sources.tables import spread
 from hazardlake.sources.topics import FIRE_TOPIC, QUAKE_TOPIC
 
 
@@ -35,22 +36,21 @@ class PublisherCheckpoint:
         row = commits.agg(F.max_by("value", F.get_json_object("value", "$.run").cast("int")).alias("v")).first()
         return json.loads(row.v) if row and row.v else None
 
-    def next_run(self) -> int:
-        last = self.last()
-        return 0 if last is None else last["run"] + 1
-
-    def _read(self, kind: str, schema: str) -> DataFrame:
+    def _read(self, kind: str, schema: str, last: dict | None = None) -> DataFrame:
         """Rows of committed runs. Runs commit in order and a run number is
         reused only by the replay of an uncommitted run, so the committed runs
         are exactly those up to the last marker: a partition filter."""
-        last = self.last()
+        last = self.last() if last is None else last
         if last is None:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema + ", run int").parquet(f"{self.root}/{kind}")
                 .where(F.col("run") <= last["run"]).drop("run"))
 
-    def seen(self) -> DataFrame:
-        return self._read("seen", "key string")
+    def seen(self, last: dict | None) -> DataFrame:
+        """Keys published by committed runs up to `last` (none when None)."""
+        if last is None:
+            return self.spark.createDataFrame([], "key string")
+        return self._read("seen", "key string", last)
 
     def messages(self, schema: str) -> DataFrame:
         return self._read("messages", schema)
@@ -109,9 +109,9 @@ def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
                                 "fetched_at", "poll_id", last, max_polls)
     if marker is None:
         return None
-    run = ck.next_run()
+    run = 0 if last is None else last["run"] + 1
     first = quakes.first_valid_quakes(quakes.land_quake_features(chunk))
-    fresh = publish.new_quakes(first, ck.seen().withColumnRenamed("key", "id"))
+    fresh = publish.new_quakes(first, ck.seen(last).withColumnRenamed("key", "id"))
     value = F.to_json(F.struct(*QUAKE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
     out = fresh.withColumns({"key": F.col("id").cast("binary"), "value": value, "topic": F.lit(QUAKE_TOPIC)})
     written = ck.write("messages", run, out.select(*QUAKE_MESSAGE_SCHEMA_COLS))
@@ -141,20 +141,24 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     Returns the new marker, or None when no fetch was pending.
     """
     ck = PublisherCheckpoint(spark, checkpoint)
-    rows = fires.normalize_fires(fires.with_fetch(detections, fetches))
-    chunk, marker = _next_chunk(rows, "fetched_at", "fetch_id", ck.last(), max_fetches)
+    last = ck.last()
+    # The next fetches come from the fetch table, not from a pass over the rows.
+    units, marker = _next_chunk(fetches.select("fetch_id", "fetched_at", "product"), "fetched_at", "fetch_id",
+                                last, max_fetches)
     if marker is None:
         return None
-    run = ck.next_run()
-    cands = publish.fresh_candidates(chunk).join(ck.seen(), "key", "left_anti")
+    run = 0 if last is None else last["run"] + 1
+    chunk = fires.normalize_fires(spread(detections).join(units, "fetch_id", "inner"))
+    cands = publish.fresh_candidates(chunk).join(ck.seen(last), "key", "left_anti")
 
     def stash(df: DataFrame, rnd: int) -> DataFrame:
         path = f"{ck.root}/rounds/run={run}/round={rnd}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
+    cands = stash(cands, 0)
     picks = publish.fire_publications(cands, cap, stash)
-    msgs = publish.fire_message_rows(chunk, picks)
+    msgs = publish.fire_message_rows(cands, picks)
     value = F.to_json(F.struct(*FIRE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
     out = msgs.withColumns({"value": value, "topic": F.lit(FIRE_TOPIC)})
     written = ck.write("messages", run, out.select(*FIRE_MESSAGE_SCHEMA_COLS))

@@ -22,7 +22,8 @@ def test_matches_reference_sql(spark, sf01, name):
 
 @pytest.mark.parametrize("name", ["quake_feed_rejects", "quake_feed_publish", "fire_first_sightings",
                                   "fire_country_geocode", "quake_topic_compaction", "fire_topic_dedup_stream",
-                                  "region_magnitude_summary", "fire_feed_rejects"])
+                                  "region_magnitude_summary", "fire_feed_rejects", "fire_feed_landing",
+                                  "quake_country_counts", "hazard_daily_counts", "quake_catalog_merge"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = JOBS[name](spark, odd)
     expected = duck(odd).sql(reference_sql()[name])
