@@ -9,11 +9,13 @@ wrong number of fields; all lines of such a file are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazardlake.functions.timefmt import archive_instant
+from hazardlake.functions.timefmt import ARCHIVE_TIMESTAMP
 from hazardlake.schemas import FIRE_ARCHIVE_FIELDS, QUAKE_ARCHIVE_FIELDS
 
 QUAKE_ARCHIVE_PREFIX = "earthquake_stream/"
@@ -35,20 +37,21 @@ def split_lines(lines: DataFrame, fields) -> DataFrame:
     return lines.select("path", "line_no", F.from_csv(F.col("line"), ddl, opts).alias("_f"))
 
 
-def _typed(name: str, dtype: T.DataType):
+def _typed(name: str, dtype: T.DataType, timestamp_format: str):
     raw = F.col(f"_f.{name}")
     if isinstance(dtype, T.TimestampType):
-        return archive_instant(f"_f.`{name}`").alias(name)
+        return F.expr(f"try_to_timestamp(_f.`{name}`, \"{timestamp_format}\")").alias(name)
     if isinstance(dtype, T.StringType):
         return raw.alias(name)
     return raw.try_cast(dtype).alias(name)
 
 
-def scan_archive(lines: DataFrame, prefix: str, fields) -> DataFrame:
+def scan_archive(lines: DataFrame, prefix: str, fields, timestamp_format: str = ARCHIVE_TIMESTAMP) -> DataFrame:
     """Typed rows of every readable archive file under `prefix`.
 
     Copied files and repeated lines are kept; each row keeps `path` and
-    `line_no`.
+    `line_no`. Timestamps are read with `timestamp_format` (the archive
+    writer's millisecond form by default); text that does not match is null.
     """
     split = split_lines(lines.where(F.col("path").startswith(prefix)), fields)
     bad_line = F.col("_f").isNull() | F.col(f"_f.{_BAD}").isNotNull()
@@ -58,7 +61,7 @@ def scan_archive(lines: DataFrame, prefix: str, fields) -> DataFrame:
         readable = split.where(~F.col("path").isin(listed)) if listed else split
     else:
         readable = split.join(bad_paths, "path", "left_anti")
-    return readable.select("path", "line_no", *[_typed(n, t) for n, t in fields])
+    return readable.select("path", "line_no", *[_typed(n, t, timestamp_format) for n, t in fields])
 
 
 def scan_quake_archive(lines: DataFrame) -> DataFrame:
@@ -69,3 +72,23 @@ def scan_quake_archive(lines: DataFrame) -> DataFrame:
 def scan_fire_archive(lines: DataFrame) -> DataFrame:
     """Fire archive rows: the 13 message fields and `event_time` (14 fields)."""
     return scan_archive(lines, FIRE_ARCHIVE_PREFIX, FIRE_ARCHIVE_FIELDS)
+
+
+def read_archive_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Archive part files as lines (`path`, `line_no`, `line`).
+
+    Each file is read whole and split into its lines, so `line_no` is the
+    1-based line position within its file; part files are bounded by one
+    micro-batch each. `path` is made relative to `root` when given.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), "value")
+    if root is not None:
+        # Compare without URI scheme and leading slashes, which file listings
+        # and user paths write differently (file:/x, file:///x, /x).
+        prefix = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", root).strip("/") + "/"
+        bare = F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "")
+        files = files.withColumn("path", F.substring_index(bare, prefix, -1))
+    lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\n"))
+                         .alias("_pos", "line"))
+    return lines.select("path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
