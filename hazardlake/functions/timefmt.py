@@ -37,13 +37,20 @@ def iso_from_epoch_millis(ms: str) -> Column:
     return F.expr(iso_from_epoch_millis_sql(ms))
 
 
+# Exactly the two publisher forms; Spark's parser alone would also take
+# fractions of other lengths.
+ISO_FORMS = r"^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{6})?(Z|[+-]\\d{2}:\\d{2})$"
+
+
 def iso_instant_sql(text: str) -> str:
-    return (f"coalesce(try_to_timestamp({text}, \"{ISO_WITH_FRACTION}\"), "
-            f"try_to_timestamp({text}, \"{ISO_WITHOUT_FRACTION}\"))")
+    return (f"CASE WHEN {text} RLIKE '{ISO_FORMS}' THEN "
+            f"coalesce(try_to_timestamp({text}, \"{ISO_WITH_FRACTION}\"), "
+            f"try_to_timestamp({text}, \"{ISO_WITHOUT_FRACTION}\")) END")
 
 
 def iso_instant(text: str) -> Column:
-    """Parse publisher instant text; both the fraction and no-fraction forms."""
+    """Parse publisher instant text: the 6-digit fraction and no-fraction
+    forms only; anything else gives null."""
     return F.expr(iso_instant_sql(text))
 
 

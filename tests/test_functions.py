@@ -63,3 +63,10 @@ def test_nice_step():
     assert nice_step(0.0, 700.0, 30) == 50.0
     assert nice_step(-3.5, 30.0, 30) == 2.0
     assert nice_step(0.1, 0.35, 30) == 0.01
+
+
+def test_iso_instant_rejects_other_fractions(spark):
+    texts = ["2024-01-30T12:00:00.123+00:00", "2024-01-30T12:00:00.1234567+00:00", "2024-01-30T12:00:00Z",
+             "2024-01-30T12:00:00.000001Z"]
+    got = [r[0] for r in one_col(spark, texts, "s string").select(iso_instant("s")).collect()]
+    assert got == [None, None, datetime(2024, 1, 30, 12), datetime(2024, 1, 30, 12, 0, 0, 1)]
