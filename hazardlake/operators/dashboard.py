@@ -31,11 +31,18 @@ def map_center(df: DataFrame) -> DataFrame:
             .where(F.col("rows") > 0))
 
 
-def magnitude_histogram(df: DataFrame, edges=MAGNITUDE_EDGES) -> DataFrame:
-    """Counts in right-closed bins; every bin present; out-of-range not counted."""
+def magnitude_histogram(df: DataFrame, edges=MAGNITUDE_EDGES, overflow: bool = False) -> DataFrame:
+    """Counts in right-closed bins; every bin present.
+
+    Out-of-range magnitudes are not counted, unless `overflow` adds the
+    bins (-inf, first edge] (bin 0) and (last edge, inf) (the last bin).
+    """
     spark = df.sparkSession
     labels = [(i + 1, f"({_label(lo)}, {_label(hi)}]", lo, hi)
               for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]))]
+    if overflow:
+        labels = ([(0, f"(-inf, {_label(edges[0])}]", float("-inf"), edges[0])] + labels
+                  + [(len(edges), f"({_label(edges[-1])}, inf)", edges[-1], float("inf"))])
     bins = spark.createDataFrame(labels, "bin int, magnitude_range string, lo double, hi double")
     m = F.col("magnitude")
     which = None

@@ -13,6 +13,7 @@ from hazardlake.operators import dashboard as views
 from hazardlake.operators import fires, quakes, summaries, topics
 from hazardlake.operators.geocode import PlaceIndex
 from hazardlake.operators.snapshot import fire_snapshot, quake_snapshot
+from hazardlake.schemas import FIRE_DETECTION, QUAKE_POLL
 from hazardlake.session import materialize, work_dir
 from hazardlake.sources.archive import scan_fire_archive, scan_quake_archive
 from hazardlake.sources.tables import read_table
@@ -24,8 +25,12 @@ QUAKE_REPLAY_NOW = "2024-01-31T00:00:00+00:00"
 FIRE_REPLAY_NOW = "2024-01-30T12:00:00+00:00"
 
 
+# Feed tables are read with the fixed feed schemas.
+_FIXED = {"quake_polls": QUAKE_POLL, "fire_detections": FIRE_DETECTION}
+
+
 def _t(spark, data_dir, name):
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, _FIXED.get(name))
 
 
 # Archive scans and snapshots.

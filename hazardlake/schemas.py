@@ -86,3 +86,7 @@ FIRE_FEED_ROW = T.StructType([
     T.StructField("frp", T.DoubleType()), T.StructField("daynight", T.StringType()),
     T.StructField("type", T.IntegerType()),
 ])
+
+# Stored fire feed rows: the fetch and row position, then the feed's columns.
+FIRE_DETECTION = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("row_no", T.IntegerType())]
+                              + FIRE_FEED_ROW.fields)

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """One Parquet table `<data_dir>/<name>.parquet`, optionally with a fixed schema.
+
+    With a schema, columns and nested fields are matched by name and typed as
+    declared; fields the files lack read as null.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

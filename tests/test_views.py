@@ -90,3 +90,9 @@ def test_fire_snapshot_and_views(spark, sf01):
     assert [tuple(r) for r in jobs.top_fire_countries(spark, sf01).collect()] == top
     cells = Counter((math.floor(w[2]), math.floor(w[3])) for w in want)
     assert_same_rows(jobs.fire_heatmap(spark, sf01), [(a, b, n) for (a, b), n in cells.items()], "fire heat")
+
+
+def test_magnitude_histogram_overflow_bins(spark):
+    df = spark.createDataFrame([(m,) for m in (-3.0, -1.0, 1.0, 5.1, 9.0)], "magnitude double")
+    got = [tuple(r) for r in views.magnitude_histogram(df, overflow=True).collect()]
+    assert got[0] == (0, "(-inf, -1]", 2) and got[-1] == (6, "(5, inf)", 2) and sum(r[2] for r in got) == 5
