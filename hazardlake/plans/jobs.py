@@ -36,60 +36,74 @@ def _t(spark, data_dir, name):
 # Archive scans and snapshots.
 
 def quake_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every readable quake archive file (16 fields per line)."""
     return scan_quake_archive(_t(spark, data_dir, "archive_lines"))
 
 
 def fire_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every readable fire archive file (14 fields per line)."""
     return scan_fire_archive(_t(spark, data_dir, "archive_lines"))
 
 
 def quake_snapshot_24h(spark: SparkSession, data_dir: str, now=QUAKE_REPLAY_NOW) -> DataFrame:
+    """Archived quakes of the 24 hours before `now`, each with its region."""
     return quake_snapshot(quake_archive_scan(spark, data_dir), now)
 
 
 def fire_snapshot_24h(spark: SparkSession, data_dir: str, now=FIRE_REPLAY_NOW) -> DataFrame:
+    """Archived fires of the current UTC day of `now`, each with its country."""
     return fire_snapshot(fire_archive_scan(spark, data_dir), _t(spark, data_dir, "places"), now)
 
 
 # Dashboard views.
 
 def quake_heatmap(spark, data_dir, now=QUAKE_REPLAY_NOW, cell: float = 1.0):
+    """Quakes and summed magnitude per latitude-longitude cell of the snapshot."""
     return views.heat_cells(quake_snapshot_24h(spark, data_dir, now), cell, weight="magnitude")
 
 
 def fire_heatmap(spark, data_dir, now=FIRE_REPLAY_NOW, cell: float = 1.0):
+    """Fire detections per latitude-longitude cell of the snapshot."""
     return views.heat_cells(fire_snapshot_24h(spark, data_dir, now), cell)
 
 
 def quake_map_center(spark, data_dir, now=QUAKE_REPLAY_NOW):
+    """Mean latitude and longitude of the quake snapshot (no row when empty)."""
     return views.map_center(quake_snapshot_24h(spark, data_dir, now))
 
 
 def fire_map_center(spark, data_dir, now=FIRE_REPLAY_NOW):
+    """Mean latitude and longitude of the fire snapshot (no row when empty)."""
     return views.map_center(fire_snapshot_24h(spark, data_dir, now))
 
 
 def magnitude_histogram(spark, data_dir, now=QUAKE_REPLAY_NOW):
+    """Snapshot quakes in the five right-closed magnitude bins, all bins present."""
     return views.magnitude_histogram(quake_snapshot_24h(spark, data_dir, now))
 
 
 def quake_minute_timeline(spark, data_dir, now=QUAKE_REPLAY_NOW):
+    """Snapshot quakes per UTC minute, ascending, without gap filling."""
     return views.minute_timeline(quake_snapshot_24h(spark, data_dir, now))
 
 
 def top_quake_regions(spark, data_dir, now=QUAKE_REPLAY_NOW, k: int = 10):
+    """The k regions with most snapshot quakes; ties by region text."""
     return views.top_k(quake_snapshot_24h(spark, data_dir, now), "region", k)
 
 
 def top_fire_countries(spark, data_dir, now=FIRE_REPLAY_NOW, k: int = 10):
+    """The k country codes with most snapshot fires; ties by code."""
     return views.top_k(fire_snapshot_24h(spark, data_dir, now), "country_code", k)
 
 
 def depth_histogram(spark, data_dir, now=QUAKE_REPLAY_NOW, maxbins: int = 30):
+    """Snapshot depths in at most `maxbins` equal bins of a 1/2/5 x 10^n width."""
     return views.depth_histogram(quake_snapshot_24h(spark, data_dir, now), maxbins)
 
 
 def magnitude_vs_depth(spark, data_dir, now=QUAKE_REPLAY_NOW):
+    """Depth, magnitude, region and time of every snapshot quake."""
     return views.magnitude_vs_depth(quake_snapshot_24h(spark, data_dir, now))
 
 
@@ -102,18 +116,22 @@ def quake_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quake_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed polls and invalid feature appearances, each with its reason."""
     return quakes.quake_rejects(_t(spark, data_dir, "quake_polls"))
 
 
 def first_valid_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first valid version of every quake id, in poll order."""
     return quakes.first_valid_quakes(quakes.land_quake_features(_t(spark, data_dir, "quake_polls")))
 
 
 def region_magnitude_summary(spark, data_dir, min_mag: float = 3.5):
+    """Published quakes per region: counts, alerts and magnitude statistics."""
     return summaries.region_magnitude_summary(first_valid_quakes(spark, data_dir), min_mag)
 
 
 def quake_country_counts(spark, data_dir):
+    """Published quakes per country of the nearest place, with the largest magnitude."""
     return summaries.country_counts(first_valid_quakes(spark, data_dir), _t(spark, data_dir, "places"))
 
 
@@ -133,26 +151,31 @@ def fire_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fire_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows whose acquisition date and time form no valid instant."""
     return fires.fire_rejects(_t(spark, data_dir, "fire_detections"))
 
 
 def fire_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivery of every detection across fetches, with its delivery count."""
     return fires.first_sightings(_t(spark, data_dir, "fire_detections"), _t(spark, data_dir, "fire_fetches"))
 
 
 def fire_country_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest gazetteer place, its country and distance for every detection."""
     index = PlaceIndex(_t(spark, data_dir, "places"))
     rows = _t(spark, data_dir, "fire_detections").select("fetch_id", "row_no", "latitude", "longitude")
     return index.nearest(rows).select("fetch_id", "row_no", "place_id", "cc", "distance_km")
 
 
 def hazard_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published quakes per origin day and first fire sightings per acquisition day."""
     return summaries.daily_counts(first_valid_quakes(spark, data_dir), fire_first_sightings(spark, data_dir))
 
 
 # Topics.
 
 def quake_topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest record per key of the quake topic; tombstoned keys disappear."""
     return topics.compact(read_topic(spark, f"{data_dir.rstrip('/')}/topic_records.parquet", QUAKE_TOPIC))
 
 

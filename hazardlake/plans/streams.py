@@ -38,10 +38,12 @@ def _archive(spark, data_dir, topic, name):
 
 
 def quake_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the quake topic, decoded and archived once to CSV."""
     return _archive(spark, data_dir, QUAKE_TOPIC, "quake_topic_archive")
 
 
 def fire_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the fire topic, decoded and archived once to CSV."""
     return _archive(spark, data_dir, FIRE_TOPIC, "fire_topic_archive")
 
 
@@ -53,10 +55,12 @@ def _by_day(spark, data_dir, topic, name):
 
 
 def quake_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quake archive as Parquet partitioned by UTC event date."""
     return _by_day(spark, data_dir, QUAKE_TOPIC, "quake_archive_by_day")
 
 
 def fire_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fire archive as Parquet partitioned by acquisition date."""
     return _by_day(spark, data_dir, FIRE_TOPIC, "fire_archive_by_day")
 
 
@@ -68,10 +72,12 @@ def _alerts(spark, data_dir, topic, alerts, name):
 
 
 def quake_alert_stream(spark: SparkSession, data_dir: str, min_mag: float = 3.5) -> DataFrame:
+    """Quake records above `min_mag` (NaN included), streamed to an alert table."""
     return _alerts(spark, data_dir, QUAKE_TOPIC, lambda d: quake_alerts(d, min_mag), "quake_alert_stream")
 
 
 def fire_alert_stream(spark: SparkSession, data_dir: str, level: str = "nominal") -> DataFrame:
+    """Fire records whose confidence text equals `level`, streamed to an alert table."""
     return _alerts(spark, data_dir, FIRE_TOPIC, lambda d: fire_alerts(d, level), "fire_alert_stream")
 
 
@@ -91,17 +97,20 @@ def _counted(spark, df, keys, schema, name):
 
 
 def quake_minute_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quake records per one-minute event-time window, no record dropped as late."""
     df = counts.minute_counts(decoded_stream(spark, topic_path(data_dir), QUAKE_TOPIC))
     return _counted(spark, df, ["window_start", "window_end"],
                     "window_start timestamp, window_end timestamp, records bigint", "quake_minute_counts")
 
 
 def region_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of quake records per region."""
     df = counts.region_counts(decoded_stream(spark, topic_path(data_dir), QUAKE_TOPIC))
     return _counted(spark, df, ["region"], "region string, records bigint", "region_counts")
 
 
 def fire_country_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of fire records per country of the nearest place."""
     index = PlaceIndex(read_table(spark, data_dir, "places"))
     df = counts.country_counts(decoded_stream(spark, topic_path(data_dir), FIRE_TOPIC), index)
     return _counted(spark, df, ["cc"], "cc string, records bigint", "fire_country_counts")
@@ -113,10 +122,12 @@ def _dedup(spark, data_dir, topic, name):
 
 
 def quake_topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First (lowest-offset) record of every key of the quake topic."""
     return _dedup(spark, data_dir, QUAKE_TOPIC, "quake_topic_dedup")
 
 
 def fire_topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First (lowest-offset) record of every key of the fire topic."""
     return _dedup(spark, data_dir, FIRE_TOPIC, "fire_topic_dedup")
 
 
