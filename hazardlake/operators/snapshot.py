@@ -59,3 +59,20 @@ def fire_snapshot(archive: DataFrame, places: DataFrame | PlaceIndex, now) -> Da
     return index.nearest(recent).select(
         "path", "line_no", "latitude", "longitude", "brightness", "confidence", "acq_day",
         F.col("cc").alias("country_code"))
+
+
+def quake_snapshot_from_daily(daily: DataFrame, now) -> DataFrame:
+    """The 24-hour quake table from the date-partitioned archive.
+
+    Only the partitions of the UTC dates from `now - 24h` onward are read: the
+    partition filter is a superset of the time filter, which is then applied
+    exactly as for the CSV archive. Rows carry partition and offset in place
+    of path and line number.
+    """
+    cutoff = as_instant(now) - LOOKBACK
+    recent = daily.where(F.col("event_date") >= F.lit(cutoff.date()))
+    return (recent.where(_finite("magnitude", "latitude", "longitude"))
+            .withColumn("time_str", iso_instant("time_str"))
+            .where(F.col("time_str") > F.lit(cutoff))
+            .select("partition", "offset", "id", "place", "magnitude", "latitude", "longitude",
+                    "depth", "time_str", region_of("place").alias("region")))

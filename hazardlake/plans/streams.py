@@ -64,6 +64,16 @@ def fire_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_day(spark, data_dir, FIRE_TOPIC, "fire_archive_by_day")
 
 
+def quake_snapshot_by_day(spark: SparkSession, data_dir: str, now="2024-01-31T00:00:00+00:00") -> DataFrame:
+    """The 24-hour quake table read from the date-partitioned archive, which
+    prunes every partition older than the previous UTC date."""
+    from hazardlake.operators.snapshot import quake_snapshot_from_daily
+    wd = work_dir(spark, "quake_snapshot_by_day")
+    q = start_archive_by_day(spark, topic_path(data_dir), QUAKE_TOPIC, f"{wd}/table", f"{wd}/checkpoint")
+    q.awaitTermination()
+    return quake_snapshot_from_daily(read_archive_by_day(spark, f"{wd}/table", QUAKE_TOPIC), now)
+
+
 def _alerts(spark, data_dir, topic, alerts, name):
     wd = work_dir(spark, name)
     df = alerts(decoded_stream(spark, topic_path(data_dir), topic))

@@ -93,3 +93,18 @@ def test_confidence_class_alerts(spark, sf01, odd):
         got = streams.fire_confidence_alerts(spark, d)
         assert got.count() > 0
         assert_same_rows(got, want, "confidence classes")
+
+
+def test_snapshot_from_daily_archive_prunes_and_matches(spark, sf01):
+    from datetime import datetime
+    now = datetime(2024, 1, 31)
+    got = streams.quake_snapshot_by_day(spark, sf01)
+    want = []
+    for r in brute.decoded_quakes(sf01):
+        t = brute.parse_iso(r[7])
+        if brute.finite(r[4]) and brute.finite(r[9]) and brute.finite(r[8]) and t and t > now - timedelta(hours=24):
+            want.append((r[0], r[1], r[2], r[3], r[4], r[9], r[8], r[10], t, brute.region(r[3])))
+    assert_same_rows(got, want, "daily snapshot")
+    got.createOrReplaceTempView("daily_snapshot")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM daily_snapshot").first()[0]
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date#" in plan and ">= 2024-01-30)" in plan
