@@ -56,26 +56,39 @@ def _publish_step(cands: DataFrame, published: DataFrame, cap: int) -> DataFrame
     return eligible.withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r", "pub_fo")
 
 
-def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Published (fetch_id, key, row_no) rows: the fixed point of `_publish_step`.
 
-    Each round writes the new map of key -> earliest publishing fetch with
-    `stash(df, round)` (so rounds do not stack lineage) and counts, in the
-    same job, the keys whose entry changed; rounds stop when none did.
+    The first round decides every fetch. A fetch's outcome depends only on
+    the map entries (key -> earliest publishing fetch) of its own candidate
+    keys, so each later round re-decides only the fetches holding a key
+    whose entry changed in the previous round; rounds stop when no entry
+    changes. The changed keys are a small stored set (counted while it is
+    written), joined to the candidates by broadcast while the planner finds
+    it small. `stash(df, name)` materializes each round so rounds do not
+    stack lineage; a round costs two jobs.
     """
     spark = cands.sparkSession
-    published = spark.createDataFrame([], "key string, fo struct<fetched_at:timestamp,fetch_id:bigint>")
-    rnd = 0
+    empty = spark.createDataFrame([], "key string, fo struct<fetched_at:timestamp,fetch_id:bigint>")
+    step = stash(_publish_step(cands, empty, cap), "step_1")
+    old_map = empty
+    rnd = 1
     while True:
+        new_map = step.groupBy("key").agg(F.min("fo").alias("fo"))
+        diff = (new_map.join(old_map.withColumnRenamed("fo", "old"), "key", "full_outer")
+                .where(~F.col("fo").eqNullSafe(F.col("old"))).select("key"))
+        count = Observation(f"changed_keys_{rnd}")
+        changed = stash(diff.observe(count, F.count(F.lit(1)).alias("n")), f"changed_{rnd}")
+        if count.get["n"] == 0:
+            return step.select("fetch_id", "key", "row_no")
         rnd += 1
-        new_map = _publish_step(cands, published, cap).groupBy("key").agg(F.min("fo").alias("fo"))
-        diff = new_map.join(published.withColumnRenamed("fo", "old"), "key", "full_outer")
-        changes = Observation(f"publish_round_{rnd}")
-        observed = diff.observe(changes, F.count(F.when(~F.col("fo").eqNullSafe(F.col("old")), 1)).alias("n"))
-        stored = stash(observed.where(F.col("fo").isNotNull()).select("key", "fo"), rnd)
-        if changes.get["n"] == 0:
-            return stash(_publish_step(cands, stored, cap), rnd + 1).select("fetch_id", "key", "row_no")
-        published = stored
+        affected = cands.join(changed, "key", "left_semi").select("fetch_id").distinct()
+        redo = _publish_step(cands.join(affected, "fetch_id", "left_semi"), new_map, cap)
+        kept = step.join(affected, "fetch_id", "left_anti")
+        # The map is an aggregate over the stored step, so keeping it lazy
+        # adds no lineage.
+        old_map = new_map
+        step = stash(kept.unionByName(redo), f"step_{rnd}")
 
 
 def fire_message_rows(cands: DataFrame, picks: DataFrame) -> DataFrame:

@@ -151,12 +151,12 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     chunk = fires.normalize_fires(spread(detections).join(units, "fetch_id", "inner"))
     cands = publish.fresh_candidates(chunk).join(ck.seen(last), "key", "left_anti")
 
-    def stash(df: DataFrame, rnd: int) -> DataFrame:
-        path = f"{ck.root}/rounds/run={run}/round={rnd}"
+    def stash(df: DataFrame, name) -> DataFrame:
+        path = f"{ck.root}/rounds/run={run}/{name}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    cands = stash(cands, 0)
+    cands = stash(cands, "candidates")
     picks = publish.fire_publications(cands, cap, stash)
     msgs = publish.fire_message_rows(cands, picks)
     value = F.to_json(F.struct(*FIRE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
