@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest row count a side may have and still be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -19,16 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast only when its row count is within bound.
-
-    The count is one cheap pass over a dimension-sized input; a larger side
-    is returned unmarked and the planner falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before CPU-heavy row work.
 

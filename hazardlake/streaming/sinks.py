@@ -85,8 +85,3 @@ def read_change_log(spark: SparkSession, path: str, keys: list[str], schema: str
     values = [c for c in log.columns if c not in keys and c not in ("_batch", "batch")]
     latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, "_v.*")
-
-
-def run_to_end(*queries: StreamingQuery) -> None:
-    for q in queries:
-        q.awaitTermination()

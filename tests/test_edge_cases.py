@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from hazardlake.operators import quakes
 from hazardlake.operators.snapshot import fire_snapshot, quake_snapshot
 from hazardlake.schemas import FIRE_FEED_ROW, QUAKE_POLL

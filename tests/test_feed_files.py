@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from hazardlake.operators.quakes import explode_features
-from hazardlake.schemas import QUAKE_FEATURE
 from hazardlake.session import work_dir
 from hazardlake.sources.archive import read_archive_files, scan_archive
 from hazardlake.sources.feeds import read_fire_feed, read_quake_feed

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from hazardlake.functions import (fire_acq_datetime, iso_from_epoch_millis, iso_instant, py_float_text,
                                   region_of, utc_date, utc_minute)
 from hazardlake.operators.dashboard import nice_step

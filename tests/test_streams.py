@@ -108,3 +108,12 @@ def test_snapshot_from_daily_archive_prunes_and_matches(spark, sf01):
     got.createOrReplaceTempView("daily_snapshot")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM daily_snapshot").first()[0]
     assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date#" in plan and ">= 2024-01-30)" in plan
+
+
+def test_dedup_stream_equals_batch_first_record(spark, sf01, odd):
+    from hazardlake.operators.topics import first_per_key
+    from hazardlake.sources.topics import read_topic
+    for d in (sf01, odd):
+        for topic, job in (("earthquakes", streams.quake_topic_dedup_stream), ("wildfires", streams.fire_topic_dedup_stream)):
+            batch = first_per_key(read_topic(spark, f"{d}/topic_records.parquet", topic))
+            assert_same_rows(job(spark, d), batch, f"dedup {topic}")
