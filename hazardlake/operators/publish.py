@@ -27,11 +27,6 @@ from hazardlake.schemas import FIRE_MESSAGE_NAMES
 FIRE_CAP = 50
 
 
-def new_quakes(first_valid: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """First valid versions of ids absent from `seen_ids` (column `id`)."""
-    return first_valid.join(seen_ids.select("id").distinct(), "id", "left_anti")
-
-
 def fresh_candidates(rows: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:
     """First occurrence of each event key in each fetch, among fresh rows.
 

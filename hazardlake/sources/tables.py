@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest row count a side may have and still be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -29,3 +30,19 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def anti_join_seen(new: DataFrame, seen: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of `new` whose `key` is not in the (large, growing) `seen` table.
+
+    `new` must be a stored table or otherwise cheap to recount. When it has
+    at most `max_broadcast_rows` distinct keys, its keys are broadcast and
+    probed against `seen` map-side (a scan, no shuffle of `seen`); only the
+    few hits come back to anti-join `new`. Larger inputs, such as a first
+    backfill, use the plain shuffle anti-join.
+    """
+    keys = new.select(key).distinct()
+    if keys.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        return new.join(seen.select(key), key, "left_anti")
+    hits = seen.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+    return new.join(F.broadcast(hits), key, "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hazardlake.operators import fires, publish, quakes
 from hazardlake.schemas import FIRE_MESSAGE_NAMES, QUAKE_MESSAGE_NAMES
-from hazardlake.sources.tables import spread
+from hazardlake.sources.tables import anti_join_seen, spread
 from hazardlake.sources.topics import FIRE_TOPIC, QUAKE_TOPIC
 
 
@@ -110,8 +110,8 @@ def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
     if marker is None:
         return None
     run = 0 if last is None else last["run"] + 1
-    first = quakes.first_valid_quakes(quakes.land_quake_features(chunk))
-    fresh = publish.new_quakes(first, ck.seen(last).withColumnRenamed("key", "id"))
+    first = ck.write("staged", run, quakes.first_valid_quakes(quakes.land_quake_features(chunk)))
+    fresh = anti_join_seen(first, ck.seen(last).withColumnRenamed("key", "id"), "id")
     value = F.to_json(F.struct(*QUAKE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
     out = fresh.withColumns({"key": F.col("id").cast("binary"), "value": value, "topic": F.lit(QUAKE_TOPIC)})
     written = ck.write("messages", run, out.select(*QUAKE_MESSAGE_SCHEMA_COLS))
@@ -149,7 +149,8 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
         return None
     run = 0 if last is None else last["run"] + 1
     chunk = fires.normalize_fires(spread(detections).join(units, "fetch_id", "inner"))
-    cands = publish.fresh_candidates(chunk).join(ck.seen(last), "key", "left_anti")
+    fresh = ck.write("staged", run, publish.fresh_candidates(chunk))
+    cands = anti_join_seen(fresh, ck.seen(last), "key")
 
     def stash(df: DataFrame, name) -> DataFrame:
         path = f"{ck.root}/rounds/run={run}/{name}"
