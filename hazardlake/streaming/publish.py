@@ -110,8 +110,12 @@ def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
     if marker is None:
         return None
     run = 0 if last is None else last["run"] + 1
-    first = ck.write("staged", run, quakes.first_valid_quakes(quakes.land_quake_features(chunk)))
-    fresh = anti_join_seen(first, ck.seen(last).withColumnRenamed("key", "id"), "id")
+    first = quakes.first_valid_quakes(quakes.land_quake_features(chunk))
+    if last is None:
+        fresh = first
+    else:
+        first = ck.write("staged", run, first)
+        fresh = anti_join_seen(first, ck.seen(last).withColumnRenamed("key", "id"), "id")
     value = F.to_json(F.struct(*QUAKE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
     out = fresh.withColumns({"key": F.col("id").cast("binary"), "value": value, "topic": F.lit(QUAKE_TOPIC)})
     written = ck.write("messages", run, out.select(*QUAKE_MESSAGE_SCHEMA_COLS))
@@ -149,8 +153,9 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
         return None
     run = 0 if last is None else last["run"] + 1
     chunk = fires.normalize_fires(spread(detections).join(units, "fetch_id", "inner"))
-    fresh = ck.write("staged", run, publish.fresh_candidates(chunk))
-    cands = anti_join_seen(fresh, ck.seen(last), "key")
+    cands = publish.fresh_candidates(chunk)
+    if last is not None:
+        cands = anti_join_seen(ck.write("staged", run, cands), ck.seen(last), "key")
 
     def stash(df: DataFrame, name) -> DataFrame:
         path = f"{ck.root}/rounds/run={run}/{name}"
