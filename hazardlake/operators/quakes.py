@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.timefmt import iso_from_epoch_millis
 from hazardlake.schemas import QUAKE_MESSAGE_NAMES
+from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
 FAILED_POLL = "failed_poll"
 
@@ -109,13 +110,26 @@ def catalog_schema() -> str:
             "last_order struct<fetched_at:timestamp,poll_id:bigint,position:int>")
 
 
-def merge_catalog(catalog: DataFrame, landed: DataFrame) -> DataFrame:
+def merge_catalog(catalog: DataFrame, landed: DataFrame,
+                  max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Upsert landed appearances into a catalog keyed by id; the latest wins.
 
     Appearances at or before an id's last merged appearance are ignored, so
     merging polls one at a time in order equals merging them together, and
-    merging a poll again changes nothing.
+    merging a poll again changes nothing. When the merged polls hold at most
+    `max_broadcast_ids` ids, their ids are broadcast and the catalog is split
+    map-side into touched and untouched rows; only touched rows are merged,
+    so the catalog is not shuffled. Larger merges join on id.
     """
+    ids = landed.select("id").distinct()
+    if ids.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
+        touched = catalog.join(F.broadcast(ids), "id", "left_semi")
+        untouched = catalog.join(F.broadcast(ids), "id", "left_anti")
+        return untouched.unionByName(_merge_rows(touched, landed))
+    return _merge_rows(catalog, landed)
+
+
+def _merge_rows(catalog: DataFrame, landed: DataFrame) -> DataFrame:
     order = _appearance_order()
     latest = F.struct(*CATALOG_FIELDS)
     fresh = (landed.select("id", order.alias("o"), latest.alias("v"), "poll_id")

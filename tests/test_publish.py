@@ -107,3 +107,19 @@ def test_catalog_merge_poll_by_poll_equals_all_at_once(spark, sf001):
     drop = ["first_order", "last_order"]
     assert_same_rows(catalog.drop(*drop), once, "one at a time")
     assert_same_rows(again.drop(*drop), once, "merged again")
+
+
+def test_catalog_merge_paths_agree(spark, sf001):
+    polls = read_table(spark, sf001, "quake_polls")
+    ordered = [r.poll_id for r in polls.select("poll_id", "fetched_at").orderBy("fetched_at", "poll_id").collect()]
+    half = set(ordered[: len(ordered) // 2])
+    first = quakes.merge_catalog(quakes.empty_catalog(spark),
+                                 quakes.land_quake_features(polls.where(polls.poll_id.isin(half))))
+    path = work_dir(spark, "test_catalog_paths")
+    first.write.parquet(path)
+    base = spark.read.parquet(path)
+    rest = quakes.land_quake_features(polls.where(~polls.poll_id.isin(half)))
+    split = quakes.merge_catalog(base, rest)
+    joined = quakes.merge_catalog(base, rest, max_broadcast_ids=0)
+    assert_same_rows(split.drop("first_order", "last_order"), joined.drop("first_order", "last_order"), "paths")
+    assert_same_rows(split.drop("first_order", "last_order"), jobs.quake_catalog_merge(spark, sf001), "all")
