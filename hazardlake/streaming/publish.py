@@ -1,15 +1,17 @@
 """Checkpointed feed publishers: resume after the last processed poll or fetch.
 
 A publisher run takes the next polls (or fetches) after the checkpoint's
-marker, publishes its messages and the keys it marked seen into folders
-named by run number, and then commits the run with its new marker. Readers
-take committed runs only, so a run interrupted before its commit leaves no
-trace: the next run reuses its number and overwrites its folders.
+marker, writes its messages and the keys it marked seen into fresh folders
+named by run number and attempt, and then commits the run with its new
+marker and attempt. Readers take committed attempts only, so a run
+interrupted before its commit leaves no trace: the next run reuses its
+number with a new attempt, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ class PublisherCheckpoint:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.attempt = f"a{uuid.uuid4().hex}"
 
     def last(self) -> dict | None:
         """Marker of the last committed run (one row read on the driver)."""
@@ -43,8 +46,12 @@ class PublisherCheckpoint:
         last = self.last() if last is None else last
         if last is None:
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema + ", run int").parquet(f"{self.root}/{kind}")
-                .where(F.col("run") <= last["run"]).drop("run"))
+        commits = (self.spark.read.text(f"{self.root}/commits")
+                   .select(F.get_json_object("value", "$.run").cast("int").alias("run"),
+                           F.get_json_object("value", "$.attempt").alias("attempt")))
+        return (self.spark.read.schema(schema + ", run int, attempt string").parquet(f"{self.root}/{kind}")
+                .where(F.col("run") <= last["run"]).join(commits, ["run", "attempt"], "left_semi")
+                .drop("run", "attempt"))
 
     def seen(self, last: dict | None) -> DataFrame:
         """Keys published by committed runs up to `last` (none when None)."""
@@ -56,15 +63,19 @@ class PublisherCheckpoint:
         return self._read("messages", schema)
 
     def write(self, kind: str, run: int, df: DataFrame) -> DataFrame:
-        """Write one run's rows (replacing a replayed run's) and read them back."""
-        path = f"{self.root}/{kind}/run={run}"
-        df.write.mode("overwrite").parquet(path)
+        """Write one run attempt's rows to a fresh folder and read them back."""
+        path = f"{self.root}/{kind}/run={run}/attempt={self.attempt}"
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def scratch(self, run: int, name: str) -> str:
+        """A fresh folder for this attempt's intermediate tables."""
+        return f"{self.root}/rounds/run={run}/attempt={self.attempt}/{name}"
+
     def commit(self, run: int, marker: dict) -> None:
-        record = json.dumps({"run": run, **marker})
+        record = json.dumps({"run": run, "attempt": self.attempt, **marker})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{self.root}/commits/run={run}")
+            .write.text(f"{self.root}/commits/run={run}/attempt={self.attempt}")
 
 
 def _after(at_col: str, id_col: str, marker: dict | None) -> F.Column:
@@ -158,8 +169,8 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
         cands = anti_join_seen(ck.write("staged", run, cands), ck.seen(last), "key")
 
     def stash(df: DataFrame, name) -> DataFrame:
-        path = f"{ck.root}/rounds/run={run}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = ck.scratch(run, name)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     cands = stash(cands, "candidates")

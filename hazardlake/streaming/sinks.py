@@ -3,13 +3,15 @@
 Append streams use the built-in file sinks, which commit each micro-batch
 in the sink's metadata log; a batch read of the sink folder sees committed
 files only. Aggregations run in update mode into a change log: each
-micro-batch writes its updated rows to a folder named by batch id
-(overwritten if the batch is replayed), and the current result is the last
-logged row of every key.
+micro-batch writes its updated rows to a fresh folder named by batch id and
+attempt (nothing is overwritten; a replayed batch writes the same rows
+again), and the current result is the last logged row of every key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +70,7 @@ def start_change_log(df: DataFrame, path: str, checkpoint: str, trigger: str | N
     """Run an aggregation in update mode, logging each batch's changed rows."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+         .write.parquet(f"{path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"))
 
     w = (df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .outputMode("update").trigger(**trigger_kwargs(trigger)))
@@ -79,9 +81,9 @@ def read_change_log(spark: SparkSession, path: str, keys: list[str], schema: str
     """The latest logged row of every key."""
     from pyspark.sql.utils import AnalysisException
     try:
-        log = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+        log = spark.read.option("basePath", path).parquet(f"{path}/batch=*/attempt=*")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c not in ("_batch", "batch")]
+    values = [c for c in log.columns if c not in keys and c not in ("_batch", "batch", "attempt")]
     latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, "_v.*")

@@ -123,3 +123,18 @@ def test_catalog_merge_paths_agree(spark, sf001):
     joined = quakes.merge_catalog(base, rest, max_broadcast_ids=0)
     assert_same_rows(split.drop("first_order", "last_order"), joined.drop("first_order", "last_order"), "paths")
     assert_same_rows(split.drop("first_order", "last_order"), jobs.quake_catalog_merge(spark, sf001), "all")
+
+
+def test_uncommitted_attempt_leaves_no_trace(spark, sf01):
+    from hazardlake.streaming.publish import PublisherCheckpoint
+    polls = read_table(spark, sf01, "quake_polls")
+    ck_path = work_dir(spark, "test_uncommitted")
+    run_quake_publisher(spark, polls, ck_path, max_polls=3)
+    # An attempt of run 1 that wrote its files and stopped before committing.
+    crashed = PublisherCheckpoint(spark, ck_path)
+    junk = published_quakes(spark, ck_path).limit(5)
+    crashed.write("messages", 1, junk.selectExpr("*"))
+    crashed.write("seen", 1, junk.selectExpr("id AS key"))
+    run_quake_publisher(spark, polls, ck_path)
+    got = published_quakes(spark, ck_path).select(*jobs.QUAKE_FIELDS)
+    assert_same_rows(got, duck(sf01).sql(reference_sql()["quake_feed_publish"]), "after a crashed attempt")
