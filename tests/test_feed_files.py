@@ -63,3 +63,17 @@ def test_archive_files_round_trip(spark, sf01):
                                          F.max("line_no").alias("hi"), F.countDistinct("line_no").alias("d"))
     assert per_file.where("lo <> 1 OR hi <> n OR d <> n").count() == 0
     assert lines.where("path LIKE '%/%'").count() == 0
+
+
+def test_quake_documents_stream_equals_batch(spark, sf001):
+    from hazardlake.streaming.sinks import start_parquet
+    polls = read_table(spark, sf001, "quake_polls").where("features IS NOT NULL")
+    folder = work_dir(spark, "test_geojson_stream")
+    polls.select("poll_id", F.to_json(F.struct("features")).alias("value")) \
+        .repartition("poll_id").write.partitionBy("poll_id").text(f"{folder}/feed")
+    flat = read_quake_feed(spark, f"{folder}/feed/*/*.txt", stream=True).select(
+        "source", "position", F.col("f.id").alias("id"), F.col("f.properties.mag").alias("mag"))
+    start_parquet(flat, f"{folder}/landed", f"{folder}/checkpoint").awaitTermination()
+    batch = read_quake_feed(spark, f"{folder}/feed/*/*.txt").select(
+        "source", "position", F.col("f.id").alias("id"), F.col("f.properties.mag").alias("mag"))
+    assert_same_rows(spark.read.parquet(f"{folder}/landed"), batch, "stream landing")
