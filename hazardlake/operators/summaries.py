@@ -38,3 +38,29 @@ def daily_counts(quakes: DataFrame, sightings: DataFrame) -> DataFrame:
     f = (sightings.where(F.col("acq_datetime").isNotNull())
          .select(utc_date("acq_datetime").alias("day")).withColumn("hazard", F.lit("wildfire")))
     return q.unionByName(f).groupBy("day", "hazard").agg(F.count(F.lit(1)).alias("events"))
+
+
+def delivery_lag(detections: DataFrame, fetches: DataFrame, fresh_hours: int = 2,
+                 accuracy: int = 10_000) -> DataFrame:
+    """How late detections reach their first delivery, per product and UTC day.
+
+    Lag = `fetched_at` of the first delivery minus the acquisition instant, in
+    minutes, over first sightings with a valid time. `fresh_share` is the
+    share delivered within `fresh_hours` (what the publisher can still send).
+    Quantiles are approximate with bounded memory per group (relative rank
+    error about 1 / accuracy), so a day holding most detections is not
+    collected into one place.
+    """
+    from hazardlake.operators.fires import delivery_order, normalize_fires, with_fetch
+    rows = normalize_fires(with_fetch(detections, fetches))
+    first = (rows.groupBy("event_key")
+             .agg(F.min_by(F.struct("product", "fetched_at", "acq_datetime"), delivery_order()).alias("m"))
+             .select("m.*").where(F.col("acq_datetime").isNotNull()))
+    lag = (F.unix_micros("fetched_at") - F.unix_micros("acq_datetime")) / 60_000_000.0
+    return (first.select("product", utc_date("acq_datetime").alias("day"), lag.alias("lag_min"))
+            .groupBy("product", "day").agg(
+                F.count(F.lit(1)).alias("detections"),
+                F.percentile_approx("lag_min", 0.5, accuracy).alias("median_lag_min"),
+                F.percentile_approx("lag_min", 0.9, accuracy).alias("p90_lag_min"),
+                F.max("lag_min").alias("max_lag_min"),
+                F.avg(F.when(F.col("lag_min") <= fresh_hours * 60, 1.0).otherwise(0.0)).alias("fresh_share")))

@@ -167,6 +167,11 @@ def fire_country_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.nearest(rows).select("fetch_id", "row_no", "place_id", "cc", "distance_km")
 
 
+def fire_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and day: delivery lag of first sightings and the fresh share."""
+    return summaries.delivery_lag(_t(spark, data_dir, "fire_detections"), _t(spark, data_dir, "fire_fetches"))
+
+
 def hazard_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published quakes per origin day and first fire sightings per acquisition day."""
     return summaries.daily_counts(first_valid_quakes(spark, data_dir), fire_first_sightings(spark, data_dir))

@@ -96,3 +96,28 @@ def test_magnitude_histogram_overflow_bins(spark):
     df = spark.createDataFrame([(m,) for m in (-3.0, -1.0, 1.0, 5.1, 9.0)], "magnitude double")
     got = [tuple(r) for r in views.magnitude_histogram(df, overflow=True).collect()]
     assert got[0] == (0, "(-inf, -1]", 2) and got[-1] == (6, "(5, inf)", 2) and sum(r[2] for r in got) == 5
+
+
+def test_fire_delivery_lag_against_first_sightings(spark, sf01, odd):
+    from hazardlake.operators.fires import first_sightings
+    from hazardlake.sources.tables import read_table
+    for d in (sf01, odd):
+        det, fet = read_table(spark, d, "fire_detections"), read_table(spark, d, "fire_fetches")
+        fetched = {r.fetch_id: (r.fetched_at, r.product) for r in fet.collect()}
+        groups = defaultdict(list)
+        for r in first_sightings(det, fet).collect():
+            if r.acq_datetime is None:
+                continue
+            at, product = fetched[r.fetch_id]
+            groups[(product, r.acq_datetime.date())].append((at - r.acq_datetime).total_seconds() / 60)
+        got = {(r.product, r.day): r for r in jobs.fire_delivery_lag(spark, d).collect()}
+        assert set(got) == set(groups)
+        for k, lags in groups.items():
+            r = got[k]
+            lags.sort()
+            assert r.detections == len(lags) and math.isclose(r.max_lag_min, lags[-1], rel_tol=1e-9)
+            assert math.isclose(r.fresh_share, sum(x <= 120 for x in lags) / len(lags), rel_tol=1e-9)
+            below = sum(x < r.median_lag_min for x in lags)
+            upto = sum(x <= r.median_lag_min for x in lags)
+            slack = 1 + 0.01 * len(lags)
+            assert below - slack <= 0.5 * len(lags) <= upto + slack
