@@ -117,3 +117,13 @@ def test_dedup_stream_equals_batch_first_record(spark, sf01, odd):
         for topic, job in (("earthquakes", streams.quake_topic_dedup_stream), ("wildfires", streams.fire_topic_dedup_stream)):
             batch = first_per_key(read_topic(spark, f"{d}/topic_records.parquet", topic))
             assert_same_rows(job(spark, d), batch, f"dedup {topic}")
+
+
+def test_archive_files_are_headerless_and_positional(spark, sf01):
+    import re
+    got = streams.quake_topic_archive(spark, sf01)
+    paths = [re.sub(r"^file:/*", "/", f) for f in got.inputFiles()]
+    first_lines = [open(p).readline() for p in paths]
+    assert all(not line.startswith("partition") and line.count(",") >= 17 for line in first_lines)
+    row = got.where("offset = 0").first()
+    assert any(line.startswith(f"{row.partition},{row.offset},{row.id},") for line in first_lines)
