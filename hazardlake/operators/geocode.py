@@ -18,9 +18,10 @@ distance.
 
 from __future__ import annotations
 
+import uuid
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
@@ -64,15 +65,16 @@ class PlaceIndex:
         union = keyed[0]
         for part in keyed[1:]:
             union = union.unionByName(part)
-        # Written once; each level's lookup is then a filtered scan of it.
-        self.table = materialize(union.groupBy("level", "vkey").agg(F.collect_list("p").alias("cands")),
-                                 f"{root}/lattice")
+        # Written once; each level's lookup is then a filtered scan of it. The
+        # last level lists every place once: its size is the gazetteer's size,
+        # measured while the table is written and checked before broadcasting.
+        lattice = union.groupBy("level", "vkey").agg(F.collect_list("p").alias("cands"))
+        size = Observation(f"place_count_{uuid.uuid4().hex}")
+        measured = lattice.observe(size, F.max(F.when(F.col("level") == len(spacings), F.size("cands")))
+                                   .alias("n"))
+        self.table = materialize(measured, f"{root}/lattice")
         self.levels = list(spacings) + [None]
-        # The last level lists every place once: its size is the gazetteer's
-        # size, checked here rather than assumed before broadcasting.
-        n_places = (self.table.where(F.col("level") == len(spacings)).select(F.size("cands").alias("n"))
-                    .first())
-        self.broadcast = (n_places.n if n_places else 0) <= max_broadcast_places
+        self.broadcast = (size.get["n"] or 0) <= max_broadcast_places
 
     def _side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.broadcast else df

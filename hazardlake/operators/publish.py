@@ -16,6 +16,7 @@ number of fetches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -72,7 +73,7 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
         new_map = step.groupBy("key").agg(F.min("fo").alias("fo"))
         diff = (new_map.join(old_map.withColumnRenamed("fo", "old"), "key", "full_outer")
                 .where(~F.col("fo").eqNullSafe(F.col("old"))).select("key"))
-        count = Observation(f"changed_keys_{rnd}")
+        count = Observation(f"changed_keys_{rnd}_{uuid.uuid4().hex}")
         changed = stash(diff.observe(count, F.count(F.lit(1)).alias("n")), f"changed_{rnd}")
         if count.get["n"] == 0:
             return step.select("fetch_id", "key", "row_no")
