@@ -58,3 +58,12 @@ def test_broadcast_fallback_gives_same_answer(spark):
     assert not index.broadcast
     got = index.nearest(points).select("pid", "place_id", "cc", "distance_km")
     assert_same_rows(got, brute(POINTS, PLACES), "shuffle join")
+
+
+def test_events_are_not_shuffled(spark, sf01):
+    from hazardlake.plans import jobs
+    jobs.fire_country_geocode(spark, sf01).createOrReplaceTempView("geocoded")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM geocoded").first()[0]
+    main = plan.split("\n\n")[0]
+    assert main.count("BroadcastHashJoin") >= 5
+    assert "SortMergeJoin" not in plan and "hashpartitioning(_k" not in plan
