@@ -121,3 +121,32 @@ def test_fire_delivery_lag_against_first_sightings(spark, sf01, odd):
             upto = sum(x <= r.median_lag_min for x in lags)
             slack = 1 + 0.01 * len(lags)
             assert below - slack <= 0.5 * len(lags) <= upto + slack
+
+
+def test_dashboard_refresh_equals_each_view(spark, sf01):
+    from pyspark.sql import functions as F
+    panels = jobs.dashboard_refresh(spark, sf01)
+    names = {r.view for r in panels.select("view").distinct().collect()}
+    single = {"quake_heatmap": jobs.quake_heatmap, "fire_heatmap": jobs.fire_heatmap,
+              "magnitude_histogram": jobs.magnitude_histogram, "quake_minute_timeline": jobs.quake_minute_timeline,
+              "top_quake_regions": jobs.top_quake_regions, "top_fire_countries": jobs.top_fire_countries,
+              "depth_histogram": jobs.depth_histogram, "magnitude_vs_depth": jobs.magnitude_vs_depth,
+              "quake_map_center": jobs.quake_map_center, "fire_map_center": jobs.fire_map_center}
+    assert set(single) >= names and {"magnitude_histogram", "top_quake_regions"} <= names
+    import json
+
+    def values(rows):
+        return [tuple(json.loads(r.row).values()) for r in rows]
+
+    for name, job in single.items():
+        df = job(spark, sf01)
+        want = df.select(F.to_json(F.struct(*df.columns)).alias("row")).collect()
+        got = panels.where(F.col("view") == name).select("row").collect()
+        assert_same_rows(values(got), values(want), name)
+
+
+def test_fire_map_center(spark, sf01):
+    rows = jobs.fire_snapshot_24h(spark, sf01).collect()
+    got = jobs.fire_map_center(spark, sf01).collect()
+    assert got[0].rows == len(rows)
+    assert math.isclose(got[0].center_lon, sum(r.longitude for r in rows) / len(rows), rel_tol=1e-12)
