@@ -2,15 +2,68 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazardlake.llm.id_files import read_token_ids, write_token_ids
 from hazardlake.llm.near_copies import near_copies
+from hazardlake.llm.packing import pack_documents
+from hazardlake.llm.secret_scan import find_secrets
+from hazardlake.llm.source_mix import mix_sources
+from hazardlake.llm.toxic_passages import fit_toxic_model, toxic_passages
+from hazardlake.session import work_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of every document to files in doc_id order, read them back and list each document's place and checksum."""
+    path = work_dir(spark, "token-ids")
+    write_token_ids(_table(spark, sf_dir, "documents"), tokenizer_path(), path)
+    return read_token_ids(spark, path).select(
+        "doc_id", "start", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens; one row per piece with its place and checksum."""
+    placed = pack_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("long").alias("offset"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find secrets in every document: counts, a digest of the three basic kinds' spans, and all spans."""
+    texts = "transform({}, s -> concat_ws(':', s.kind, s.start, s.end))"
+    basic = "filter(spans, s -> s.kind in ('assign', 'access', 'hex'))"
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return find_secrets(_table(spark, sf_dir, "documents")).select(
+        "doc_id", *counts, F.expr(f"sha2(array_join({texts.format(basic)}, ','), 256)").alias("base_sha256"),
+        F.expr(f"array_join({texts.format('spans')}, ',')").alias("spans"))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes from every document."""
+    return mix_sources(_table(spark, sf_dir, "documents"))
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents whose sets of two-word shingles overlap by 80% or more."""
     return near_copies(_table(spark, sf_dir, "documents"), width=2)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity; a third of the documents, by the checksum of their id, teaches nothing."""
+    held_out = F.expr("pmod(crc32(cast(doc_id as string)), 3) = 1")
+    docs = _table(spark, sf_dir, "documents")
+    model = fit_toxic_model(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return toxic_passages(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                         F.expr("cast(score >= 0.7 as int)").alias("predicted"), "passages")
