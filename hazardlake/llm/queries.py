@@ -12,7 +12,9 @@ from hazardlake.llm.near_copies import near_copies
 from hazardlake.llm.packing import pack_documents
 from hazardlake.llm.secret_scan import find_secrets
 from hazardlake.llm.source_mix import mix_sources
+from hazardlake.llm.top_products import top_products
 from hazardlake.llm.toxic_passages import fit_toxic_model, toxic_passages
+from hazardlake.llm.vector_links import link_vectors
 from hazardlake.session import work_dir
 
 
@@ -67,3 +69,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_toxic_model(docs, _table(spark, sf_dir, "labels").where(~held_out))
     return toxic_passages(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                          F.expr("cast(score >= 0.7 as int)").alias("predicted"), "passages")
+
+
+def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of 0.98 or more and name their groups."""
+    return link_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth vector the ten others with the highest inner product, in steps of 1/1024 per component."""
+    whole = "transform(embedding, x -> cast(floor(1024 * cast(x as double)) as bigint)) as embedding"
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = _table(spark, sf_dir, "embeddings").where(finite).selectExpr("vec_id", whole)
+    return top_products(vectors, vectors.where("vec_id % 100 = 0"))
