@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.llm.id_files import read_token_ids, write_token_ids
+from hazardlake.llm.language_model import score_documents
 from hazardlake.llm.near_copies import near_copies
 from hazardlake.llm.packing import pack_documents
 from hazardlake.llm.secret_scan import find_secrets
@@ -82,3 +83,10 @@ def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     vectors = _table(spark, sf_dir, "embeddings").where(finite).selectExpr("vec_id", whole)
     return top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of the documents, by the checksum of their id, is not learned from."""
+    held_out = "pmod(crc32(cast(doc_id as string)), 5) = 1"
+    return score_documents(_table(spark, sf_dir, "documents"), f"not ({held_out})").select(
+        "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
