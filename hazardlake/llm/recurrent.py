@@ -72,9 +72,11 @@ def _windows(weights: dict[str, np.ndarray], classes: np.ndarray, starts: np.nda
 
 
 def _log_softmax(weights: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
-    out = states @ weights["leave"][:-1] + weights["leave"][-1]
-    out -= out.max(axis=-1, keepdims=True)
-    return out - np.log(np.exp(out).sum(axis=-1, keepdims=True))
+    """For each step and lane, as rows of a matrix. States lie within -1 and 1, so the exponentials can't overflow."""
+    out = states.reshape(-1, HIDDEN) @ weights["leave"][:-1]
+    out += weights["leave"][-1]
+    out -= np.log(np.exp(out) @ np.ones((out.shape[1], 1), np.float32))
+    return out
 
 
 def log_probabilities(weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
@@ -82,7 +84,7 @@ def log_probabilities(weights: dict[str, np.ndarray], texts: list[np.ndarray]) -
     classes, starts, places = lanes(texts)
     parts = []
     for want, _, _, _, states in _windows(weights, classes, starts):
-        parts.append(np.take_along_axis(_log_softmax(weights, states[1:]), np.maximum(want, 0)[..., None], axis=-1)[..., 0])
+        parts.append(_log_softmax(weights, states[1:])[np.arange(want.size), np.maximum(want, 0).ravel()].reshape(want.shape))
     found = np.vstack(parts)
     return np.array([found[first:first + size, lane].sum(dtype=np.float64) for lane, first, size in places])
 
@@ -105,11 +107,10 @@ class Trainer:
     def _gradients(self, want, before, keep, gates, states, real) -> dict[str, np.ndarray]:
         w, h = self.weights, HIDDEN
         wrong = np.exp(_log_softmax(w, states[1:]))
-        np.put_along_axis(wrong, np.maximum(want, 0)[..., None], np.take_along_axis(wrong, np.maximum(want, 0)[..., None], -1) - 1, -1)
-        wrong *= real[..., None]
-        flat = wrong.reshape(-1, wrong.shape[-1])
-        leave = np.vstack([states[1:].reshape(-1, h).T @ flat, flat.sum(axis=0)])
-        above, back = wrong @ w["leave"][:-1].T, np.zeros_like(states[0])
+        wrong[np.arange(want.size), np.maximum(want, 0).ravel()] -= 1
+        wrong[~real.ravel()] = 0
+        leave = np.vstack([states[1:].reshape(-1, h).T @ wrong, np.ones((1, len(wrong)), np.float32) @ wrong])
+        above, back = (wrong @ w["leave"][:-1].T).reshape(*want.shape, h), np.zeros_like(states[0])
         entered, carry = np.zeros((len(want), want.shape[1], 3 * h), np.float32), np.zeros_like(w["carry"])
         for t in range(len(want) - 1, -1, -1):
             gate, new, carried = gates[t]
