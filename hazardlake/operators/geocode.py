@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from hazardlake.session import materialize, work_dir
-from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS, spread
+from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
 # Lattice spacings in chord units of the unit sphere (about 100 km, 400 km,
 # 1600 km and 6400 km); powers of two keep the cell arithmetic exact.
@@ -86,7 +86,7 @@ class PlaceIndex:
         """
         valid = F.expr(f"{lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lon})")
         x, y, z = unit_vector(lat, lon)
-        cur = spread(df.where(valid)).withColumns({
+        cur = df.where(valid).withColumns({
             "_gx": x, "_gy": y, "_gz": z,
             "_best": F.lit(None).cast("struct<d2:double,place_id:bigint>"), "_done": F.lit(False)})
         # Rows already answered look up a key that never matches; it is spread

@@ -30,6 +30,11 @@ def _finite(*cols) -> F.Column:
     return cond
 
 
+def _position(archive: DataFrame) -> list[str]:
+    """What identifies an archive row: its line in a file, or its record in the topic."""
+    return ["path", "line_no"] if "path" in archive.columns else ["partition", "offset"]
+
+
 def quake_snapshot(archive: DataFrame, now) -> DataFrame:
     """Quakes of the last 24 hours before `now` (no upper bound), with a region.
 
@@ -40,24 +45,27 @@ def quake_snapshot(archive: DataFrame, now) -> DataFrame:
     return (archive.where(_finite("magnitude", "latitude", "longitude"))
             .withColumn("time_str", iso_instant("time_str"))
             .where(F.col("time_str") > F.lit(cutoff))
-            .select("path", "line_no", "id", "place", "magnitude", "latitude", "longitude",
+            .select(*_position(archive), "id", "place", "magnitude", "latitude", "longitude",
                     "depth", "time_str", region_of("place").alias("region")))
 
 
-def fire_snapshot(archive: DataFrame, places: DataFrame | PlaceIndex, now) -> DataFrame:
+def recent_fires(archive: DataFrame, now) -> DataFrame:
     """Fires whose acquisition day (midnight UTC) is after `now` minus 24 hours.
 
-    So only the current UTC date onward survives. Each row gets the country of
-    its nearest gazetteer place.
+    So only the current UTC date onward survives.
     """
     cutoff = as_instant(now) - LOOKBACK
+    return (archive.where(_finite("latitude", "longitude"))
+            .withColumn("acq_day", midnight_of_date("acq_date"))
+            .where(F.col("acq_day") > F.lit(cutoff))
+            .select(*_position(archive), "latitude", "longitude", "brightness", "confidence", "acq_day"))
+
+
+def fire_snapshot(archive: DataFrame, places: DataFrame | PlaceIndex, now) -> DataFrame:
+    """The recent fires, each with the country of its nearest gazetteer place."""
     index = places if isinstance(places, PlaceIndex) else PlaceIndex(places)
-    recent = (archive.where(_finite("latitude", "longitude"))
-              .withColumn("acq_day", midnight_of_date("acq_date"))
-              .where(F.col("acq_day") > F.lit(cutoff))
-              .select("path", "line_no", "latitude", "longitude", "brightness", "confidence", "acq_day"))
-    return index.nearest(recent).select(
-        "path", "line_no", "latitude", "longitude", "brightness", "confidence", "acq_day",
+    return index.nearest(recent_fires(archive, now)).select(
+        *_position(archive), "latitude", "longitude", "brightness", "confidence", "acq_day",
         F.col("cc").alias("country_code"))
 
 
@@ -70,9 +78,4 @@ def quake_snapshot_from_daily(daily: DataFrame, now) -> DataFrame:
     of path and line number.
     """
     cutoff = as_instant(now) - LOOKBACK
-    recent = daily.where(F.col("event_date") >= F.lit(cutoff.date()))
-    return (recent.where(_finite("magnitude", "latitude", "longitude"))
-            .withColumn("time_str", iso_instant("time_str"))
-            .where(F.col("time_str") > F.lit(cutoff))
-            .select("partition", "offset", "id", "place", "magnitude", "latitude", "longitude",
-                    "depth", "time_str", region_of("place").alias("region")))
+    return quake_snapshot(daily.where(F.col("event_date") >= F.lit(cutoff.date())), now)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardlake.operators import dashboard as views
 from hazardlake.operators import fires, quakes, summaries, topics
 from hazardlake.operators.geocode import PlaceIndex
-from hazardlake.operators.snapshot import fire_snapshot, quake_snapshot
+from hazardlake.operators.snapshot import fire_snapshot, quake_snapshot, recent_fires
 from hazardlake.schemas import FIRE_DETECTION, QUAKE_POLL
 from hazardlake.session import materialize, work_dir
 from hazardlake.sources.archive import scan_fire_archive, scan_quake_archive
@@ -64,7 +64,7 @@ def quake_heatmap(spark, data_dir, now=QUAKE_REPLAY_NOW, cell: float = 1.0):
 
 def fire_heatmap(spark, data_dir, now=FIRE_REPLAY_NOW, cell: float = 1.0):
     """Fire detections per latitude-longitude cell of the snapshot."""
-    return views.heat_cells(fire_snapshot_24h(spark, data_dir, now), cell)
+    return views.heat_cells(recent_fires(fire_archive_scan(spark, data_dir), now), cell)
 
 
 def quake_map_center(spark, data_dir, now=QUAKE_REPLAY_NOW):
@@ -74,7 +74,7 @@ def quake_map_center(spark, data_dir, now=QUAKE_REPLAY_NOW):
 
 def fire_map_center(spark, data_dir, now=FIRE_REPLAY_NOW):
     """Mean latitude and longitude of the fire snapshot (no row when empty)."""
-    return views.map_center(fire_snapshot_24h(spark, data_dir, now))
+    return views.map_center(recent_fires(fire_archive_scan(spark, data_dir), now))
 
 
 def magnitude_histogram(spark, data_dir, now=QUAKE_REPLAY_NOW):
@@ -235,6 +235,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, quake_now=QUAKE_REPLAY
     }
     out = None
     for name, df in panels.items():
-        part = df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))
+        part = df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -97,7 +97,7 @@ def fire_confidence_alerts(spark: SparkSession, data_dir: str, level: str = "nom
     wd = work_dir(spark, "fire_confidence_alerts")
     df = fire_level_alerts(decoded_stream(spark, topic_path(data_dir), FIRE_TOPIC), level)
     start_parquet(df, f"{wd}/alerts", f"{wd}/checkpoint", name="fire_confidence_alerts").awaitTermination()
-    return spark.read.parquet(f"{wd}/alerts")
+    return spark.read.schema(df.schema).parquet(f"{wd}/alerts")
 
 
 def _counted(spark, df, keys, schema, name):
@@ -144,9 +144,10 @@ def fire_topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hazard_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four streams to the end of the topic; report rows archived."""
     wd = work_dir(spark, "hazard_stream_monitor")
-    paths = MonitorPaths(f"{wd}/earthquake_stream", f"{wd}/wildfire_stream", f"{wd}/checkpoints")
+    paths = MonitorPaths(f"{wd}/earthquake_stream", f"{wd}/wildfire_stream", f"{wd}/quake_alerts", f"{wd}/fire_alerts",
+                         f"{wd}/checkpoints")
     queries = start_monitor(spark, topic_path(data_dir), paths)
-    run_until_any_stops(spark, queries, drain=True)
+    run_until_any_stops(queries, drain=True)
     q = read_topic_archive(spark, paths.quake_archive, QUAKE_TOPIC).select(F.lit("earthquake_stream").alias("stream"))
     f = read_topic_archive(spark, paths.fire_archive, FIRE_TOPIC).select(F.lit("wildfire_stream").alias("stream"))
     return q.unionByName(f).groupBy("stream").agg(F.count(F.lit(1)).alias("rows"))

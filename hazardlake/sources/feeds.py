@@ -22,9 +22,6 @@ def read_quake_feed(spark: SparkSession, path: str, stream: bool = False) -> Dat
             .select("source", (F.col("_pos") + 1).cast("int").alias("position"), "f"))
 
 
-# Widest row a detection CSV may have; extra fields beyond it are ignored.
-MAX_FEED_COLUMNS = 32
-
 
 def read_fire_feed(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows (`source`, `row_no`, feed columns) of headered detection CSV files.
@@ -39,10 +36,11 @@ def read_fire_feed(spark: SparkSession, path: str) -> DataFrame:
         F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n").alias("_lines"))
     rows = files.select("source", F.split(F.element_at("_lines", 1), ",").alias("_header"),
                         F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"))
-    wide = ", ".join(f"c{i} STRING" for i in range(MAX_FEED_COLUMNS))
+    width = files.agg(F.max(F.size(F.split(F.element_at("_lines", 1), ",")))).first()[0] or 1
+    wide = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(F.col("_line"), wide, {"mode": "PERMISSIVE"})
     rows = rows.select("source", "_header", "_pos", parsed.alias("_f")).select(
-        "source", "_header", "_pos", F.array(*[F.col(f"_f.c{i}") for i in range(MAX_FEED_COLUMNS)]).alias("_v"))
+        "source", "_header", "_pos", F.array(*[F.col(f"_f.c{i}") for i in range(width)]).alias("_v"))
 
     def field(name):
         at = F.array_position("_header", name)

@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy row work.
-
-    Only inputs with fewer partitions than the default parallelism (a single
-    small file, for instance) are repartitioned; inputs that already span
-    many files are left alone, so this is free at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def anti_join_seen(new: DataFrame, seen: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of `new` whose `key` is not in the (large, growing) `seen` table.
 

@@ -26,24 +26,32 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> Data
     return df.where(F.col("topic") == topic) if topic else df
 
 
-def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
+def stream_topic(spark: SparkSession, source: str | DataFrame, topic: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of topic records from the earliest offset.
 
-    A path naming one Parquet file is read as its folder filtered to that
-    file name, since a stream source watches a folder.
+    `source` is a streaming DataFrame in the record layout, such as that of a
+    broker, or the path of a topic dump. A dump that is a single file is read
+    as its folder filtered to that file name, since a stream watches a folder.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = posixpath.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    df = reader.parquet(path)
+    if isinstance(source, DataFrame):
+        df = source
+    else:
+        reader = spark.readStream.schema(TOPIC_RECORD)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if not _is_folder(spark, source):
+            source, name = posixpath.split(source)
+            reader = reader.option("pathGlobFilter", name)
+        df = reader.parquet(source)
     return df.where(F.col("topic") == topic) if topic else df
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
+
+
 def _message(fields_schema, names):
     parsed = F.from_json(F.col("value").cast("string"), fields_schema)
     return [parsed[n].alias(n) for n in names]

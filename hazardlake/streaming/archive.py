@@ -25,18 +25,18 @@ FIRE_ARCHIVE_ROW = T.StructType(_POSITION + [T.StructField(n, t) for n, t in FIR
 DECODERS = {QUAKE_TOPIC: (decode_quakes, QUAKE_ARCHIVE_ROW), FIRE_TOPIC: (decode_fires, FIRE_ARCHIVE_ROW)}
 
 
-def decoded_stream(spark: SparkSession, topic_path: str, topic: str,
+def decoded_stream(spark: SparkSession, source: str | DataFrame, topic: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The decoded records of one topic, as a stream from the earliest offset."""
     decode, _ = DECODERS[topic]
-    return decode(stream_topic(spark, topic_path, topic, max_files_per_trigger))
+    return decode(stream_topic(spark, source, topic, max_files_per_trigger))
 
 
-def start_topic_archive(spark: SparkSession, topic_path: str, topic: str, archive_path: str,
+def start_topic_archive(spark: SparkSession, source: str | DataFrame, topic: str, archive_path: str,
                         checkpoint: str, trigger: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every decoded record of a topic to a headerless CSV archive."""
-    df = decoded_stream(spark, topic_path, topic, max_files_per_trigger)
+    df = decoded_stream(spark, source, topic, max_files_per_trigger)
     return start_csv_archive(df, archive_path, checkpoint, trigger, name=f"{topic}_archive")
 
 
@@ -46,11 +46,11 @@ def read_topic_archive(spark: SparkSession, archive_path: str, topic: str) -> Da
     return read_csv_archive(spark, archive_path, schema)
 
 
-def start_archive_by_day(spark: SparkSession, topic_path: str, topic: str, table_path: str,
+def start_archive_by_day(spark: SparkSession, source: str | DataFrame, topic: str, table_path: str,
                          checkpoint: str, trigger: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append decoded records to a Parquet table partitioned by `event_date`."""
-    df = decoded_stream(spark, topic_path, topic, max_files_per_trigger)
+    df = decoded_stream(spark, source, topic, max_files_per_trigger)
     df = df.withColumn("event_date", utc_date("event_time"))
     return start_parquet(df, table_path, checkpoint, ["event_date"], trigger, name=f"{topic}_by_day")
 

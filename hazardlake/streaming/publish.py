@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hazardlake.operators import fires, publish, quakes
 from hazardlake.schemas import FIRE_MESSAGE_NAMES, QUAKE_MESSAGE_NAMES
-from hazardlake.sources.tables import anti_join_seen, spread
+from hazardlake.sources.tables import anti_join_seen
 from hazardlake.sources.topics import FIRE_TOPIC, QUAKE_TOPIC
 
 
@@ -34,7 +34,9 @@ class PublisherCheckpoint:
         """Marker of the last committed run (one row read on the driver)."""
         try:
             commits = self.spark.read.text(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = commits.agg(F.max_by("value", F.get_json_object("value", "$.run").cast("int")).alias("v")).first()
         return json.loads(row.v) if row and row.v else None
@@ -163,7 +165,7 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     if marker is None:
         return None
     run = 0 if last is None else last["run"] + 1
-    chunk = fires.normalize_fires(spread(detections).join(units, "fetch_id", "inner"))
+    chunk = fires.normalize_fires(detections.join(units, "fetch_id", "inner"))
     cands = publish.fresh_candidates(chunk)
     if last is not None:
         cands = anti_join_seen(ck.write("staged", run, cands), ck.seen(last), "key")

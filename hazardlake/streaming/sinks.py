@@ -58,8 +58,8 @@ def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list[
 
 
 def start_console(df: DataFrame, checkpoint: str, trigger: str | None = None,
-                  name: str | None = None, rows: int = 1000) -> StreamingQuery:
-    """Print every row of each micro-batch with full, untruncated values."""
+                  name: str | None = None, rows: int = 20) -> StreamingQuery:
+    """A preview on the console: the first `rows` rows of each micro-batch, untruncated."""
     w = (df.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
          .option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger_kwargs(trigger)))
     return (w.queryName(name) if name else w).start()
@@ -82,7 +82,9 @@ def read_change_log(spark: SparkSession, path: str, keys: list[str], schema: str
     from pyspark.sql.utils import AnalysisException
     try:
         log = spark.read.option("basePath", path).parquet(f"{path}/batch=*/attempt=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c not in ("_batch", "batch", "attempt")]
     latest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")

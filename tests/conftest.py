@@ -21,10 +21,9 @@ TABLES = ["places", "fire_fetches", "fire_detections", "quake_polls", "topic_rec
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app="hazardlake-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

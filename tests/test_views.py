@@ -140,7 +140,7 @@ def test_dashboard_refresh_equals_each_view(spark, sf01):
 
     for name, job in single.items():
         df = job(spark, sf01)
-        want = df.select(F.to_json(F.struct(*df.columns)).alias("row")).collect()
+        want = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")).collect()
         got = panels.where(F.col("view") == name).select("row").collect()
         assert_same_rows(values(got), values(want), name)
 
