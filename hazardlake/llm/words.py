@@ -84,7 +84,7 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
         if end - start >= width:
             yield np.unique(rolled[start:end - width + 1])
         else:
-            whole = words[start:start + 1].copy()
+            whole = words[start:min(start + 1, end)].copy()
             for k in range(start + 1, end):
                 whole = mix(whole) + words[k]
             yield whole
