@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,3 +109,23 @@ def depth_histogram(df: DataFrame, maxbins: int = 30) -> DataFrame:
 
 def magnitude_vs_depth(df: DataFrame) -> DataFrame:
     return df.select("depth", "magnitude", "region", "time_str")
+
+
+def all_views(quakes: DataFrame, fires: DataFrame) -> DataFrame:
+    """Every view of the two stored snapshots, as rows of (view, row JSON)."""
+    panels = {
+        "quake_heatmap": heat_cells(quakes, 1.0, weight="magnitude"),
+        "quake_map_center": map_center(quakes),
+        "fire_heatmap": heat_cells(fires, 1.0),
+        "fire_map_center": map_center(fires),
+        "magnitude_histogram": magnitude_histogram(quakes),
+        "quake_minute_timeline": minute_timeline(quakes),
+        "top_quake_regions": top_k(quakes, "region", 10),
+        "top_fire_countries": top_k(fires, "country_code", 10),
+        "depth_histogram": depth_histogram(quakes, 30),
+        "magnitude_vs_depth": magnitude_vs_depth(quakes),
+    }
+    rows = [df.select(F.lit(name).alias("view"),
+                      F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+            for name, df in panels.items()]
+    return reduce(DataFrame.unionByName, rows)

@@ -24,25 +24,17 @@ from itertools import product
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hazardlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from hazardlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector, vertex_key_sql
 from hazardlake.session import materialize, work_dir
 from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
 # Lattice spacings in chord units of the unit sphere (about 100 km, 400 km,
 # 1600 km and 6400 km); powers of two keep the cell arithmetic exact.
 LEVEL_SPACINGS = (1 / 64, 1 / 16, 1 / 4, 1.0)
-_BIAS = 1 << 19
-_SPAN = 1 << 20
 # Accept a level's answer only comfortably inside its guaranteed radius.
 _ACCEPT_MARGIN = 1 - 1e-9
 
 
-def _vertex_key_sql(x: str, y: str, z: str, h: float, rounding: str, offsets=(0, 0, 0)) -> str:
-    """SQL for the packed integer key of a lattice point of spacing h."""
-    parts = [f"(floor({c} / {h!r}D{rounding}) + {o + _BIAS})" for c, o in zip((x, y, z), offsets)]
-    return f"CAST({parts[0]} * {_SPAN * _SPAN} + {parts[1]} * {_SPAN} + {parts[2]} AS BIGINT)"
-
-
 class PlaceIndex:
     """Lattice tables over a gazetteer (`place_id`, `cc`, `lat`, `lon`)."""
 
@@ -57,7 +49,7 @@ class PlaceIndex:
         entry = F.expr("named_struct('place_id', place_id, 'x', x, 'y', y, 'z', z)")
         keyed = []
         for level, h in enumerate(spacings):
-            keys = ", ".join(_vertex_key_sql("x", "y", "z", h, "", o) for o in product((0, 1), repeat=3))
+            keys = ", ".join(vertex_key_sql("x", "y", "z", h, "", o) for o in product((0, 1), repeat=3))
             keyed.append(pts.select(F.lit(level).alias("level"), F.expr(f"explode(array({keys}))").alias("vkey"),
                                     entry.alias("p")))
         keyed.append(pts.select(F.lit(len(spacings)).alias("level"), F.lit(0).cast("long").alias("vkey"),
@@ -94,7 +86,7 @@ class PlaceIndex:
         miss = "-1 - pmod(xxhash64(_gx, _gy, _gz), 4096)"
         for level, h in enumerate(self.levels):
             kcol, ccol, lcol = f"_k{level}", f"_c{level}", f"_l{level}"
-            key = "0L" if h is None else _vertex_key_sql("_gx", "_gy", "_gz", h, " + 0.5D")
+            key = "0L" if h is None else vertex_key_sql("_gx", "_gy", "_gz", h, " + 0.5D")
             cur = cur.withColumns({kcol: F.expr(f"CASE WHEN NOT _done THEN {key} ELSE {miss} END"),
                                    lcol: F.lit(level)})
             t = self.table.select(F.col("level").alias(lcol), F.col("vkey").alias(kcol), F.col("cands").alias(ccol))

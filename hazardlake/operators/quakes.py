@@ -1,4 +1,4 @@
-"""Quake feed polls: flattening, validation, first-wins publishing and the catalog.
+"""Quake feed polls: flattening, validation, first-wins publishing and revisions.
 
 A poll is one fetch of the GeoJSON feed. A feature is valid when it has an
 id, properties and a geometry with at least three coordinates (longitude,
@@ -8,12 +8,11 @@ their 1-based list position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.timefmt import iso_from_epoch_millis
 from hazardlake.schemas import QUAKE_MESSAGE_NAMES
-from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
 FAILED_POLL = "failed_poll"
 
@@ -36,7 +35,8 @@ def reject_reason() -> F.Column:
             .when(f["id"].isNull(), F.lit("no_id")))
 
 
-def _succeeded() -> F.Column:
+def succeeded() -> F.Column:
+    """Whether a poll delivered a feature list."""
     return (F.col("http_status") == 200) & F.col("features").isNotNull()
 
 
@@ -63,17 +63,17 @@ def flatten_features(features: DataFrame) -> DataFrame:
 
 def land_quake_features(polls: DataFrame) -> DataFrame:
     """Every valid feature appearance as one flat row, with no deduplication."""
-    feats = explode_features(polls.where(_succeeded()))
+    feats = explode_features(polls.where(succeeded()))
     cols = ["poll_id", "fetched_at", "position", *QUAKE_MESSAGE_NAMES, "updated"]
     return flatten_features(feats).select(*cols)
 
 
 def quake_rejects(polls: DataFrame) -> DataFrame:
     """Failed polls (position 0) and invalid feature appearances, with the reason."""
-    failed = polls.where(~_succeeded() | F.col("http_status").isNull()).select(
+    failed = polls.where(~succeeded() | F.col("http_status").isNull()).select(
         "poll_id", F.lit(0).alias("position"), F.lit(None).cast("string").alias("id"),
         F.lit(FAILED_POLL).alias("reason"))
-    feats = explode_features(polls.where(_succeeded()))
+    feats = explode_features(polls.where(succeeded()))
     invalid = feats.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
         "poll_id", "position", F.col("f")["id"].alias("id"), "reason")
     return failed.unionByName(invalid)
@@ -98,65 +98,24 @@ CATALOG_FIELDS = ["place", "magnitude", "magType", "time_str", "longitude", "lat
                   "depth", "status", "updated"]
 
 
-def empty_catalog(spark) -> DataFrame:
-    return spark.createDataFrame([], catalog_schema())
+_REVISED = {"magnitude_changed": ["magnitude"], "status_changed": ["status"],
+            "location_changed": ["longitude", "latitude", "depth"]}
 
 
-def catalog_schema() -> str:
-    return ("id string, place string, magnitude double, magType string, time_str string, "
-            "longitude double, latitude double, depth double, status string, updated bigint, "
-            "first_poll_id bigint, last_poll_id bigint, appearances bigint, "
-            "first_order struct<fetched_at:timestamp,poll_id:bigint,position:int>, "
-            "last_order struct<fetched_at:timestamp,poll_id:bigint,position:int>")
+def revision_history(landed: DataFrame) -> DataFrame:
+    """The first appearance of every quake id and each later one that changed it.
 
-
-def merge_catalog(catalog: DataFrame, landed: DataFrame,
-                  max_broadcast_ids: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Upsert landed appearances into a catalog keyed by id; the latest wins.
-
-    Appearances at or before an id's last merged appearance are ignored, so
-    merging polls one at a time in order equals merging them together, and
-    merging a poll again changes nothing. When the merged polls hold at most
-    `max_broadcast_ids` ids, their ids are broadcast and the catalog is split
-    map-side into touched and untouched rows; only touched rows are merged,
-    so the catalog is not shuffled. Larger merges join on id.
+    An appearance is a revision when its magnitude, status or location differs
+    from the appearance just before it; nulls equal nulls and NaN equals NaN.
+    Both windows use one shuffle and sort by id, and stream over an id's rows.
     """
-    ids = landed.select("id").distinct()
-    if ids.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
-        touched = catalog.join(F.broadcast(ids), "id", "left_semi")
-        untouched = catalog.join(F.broadcast(ids), "id", "left_anti")
-        return untouched.unionByName(_merge_rows(touched, landed))
-    return _merge_rows(catalog, landed)
-
-
-def _merge_rows(catalog: DataFrame, landed: DataFrame) -> DataFrame:
-    order = _appearance_order()
-    latest = F.struct(*CATALOG_FIELDS)
-    fresh = (landed.select("id", order.alias("o"), latest.alias("v"), "poll_id")
-             .join(catalog.select("id", "last_order"), "id", "left")
-             .where(F.col("last_order").isNull() | (F.col("o") > F.col("last_order")))
-             .groupBy("id").agg(
-                 F.max_by("v", "o").alias("v"), F.min("o").alias("first_order"),
-                 F.max("o").alias("last_order"), F.count(F.lit(1)).alias("n")))
-    old = catalog.select("id", latest.alias("v_old"), "first_poll_id", "last_poll_id",
-                         "appearances", F.col("first_order").alias("fo_old"),
-                         F.col("last_order").alias("lo_old"))
-    both = old.join(fresh, "id", "full_outer")
-    take_new = F.col("last_order").isNotNull()
-    merged = both.select(
-        "id",
-        F.when(take_new, F.col("v")).otherwise(F.col("v_old")).alias("v"),
-        F.when(F.col("fo_old").isNotNull(), F.col("first_poll_id"))
-        .otherwise(F.col("first_order.poll_id")).alias("first_poll_id"),
-        F.when(take_new, F.col("last_order.poll_id")).otherwise(F.col("last_poll_id")).alias("last_poll_id"),
-        (F.coalesce(F.col("appearances"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("appearances"),
-        F.coalesce(F.col("fo_old"), F.col("first_order")).alias("first_order"),
-        F.when(take_new, F.col("last_order")).otherwise(F.col("lo_old")).alias("last_order"))
-    return merged.select("id", *[F.col(f"v.{c}").alias(c) for c in CATALOG_FIELDS],
-                         "first_poll_id", "last_poll_id", "appearances", "first_order", "last_order")
-
-
-def quake_messages(quakes: DataFrame) -> DataFrame:
-    """Keyed messages: key = id, value = JSON of the 15 fields, nulls written."""
-    value = F.to_json(F.struct(*QUAKE_MESSAGE_NAMES), {"ignoreNullFields": "false"})
-    return quakes.select(F.col("id").cast("binary").alias("key"), value.cast("binary").alias("value"))
+    by_id = Window.partitionBy("id").orderBy("fetched_at", "poll_id", "position")
+    compared = [field for fields in _REVISED.values() for field in fields]
+    rows = landed.select("id", "poll_id", "position", "fetched_at", *compared, "updated",
+                         F.lag(F.struct(*compared)).over(by_id).alias("before"))
+    rows = rows.withColumns({
+        name: F.col("before").isNotNull() & ~F.struct(*fields).eqNullSafe(F.struct(*[f"before.{f}" for f in fields]))
+        for name, fields in _REVISED.items()})
+    return (rows.where(F.col("before").isNull() | F.greatest(*_REVISED))
+            .select("id", F.row_number().over(by_id).cast("long").alias("revision"), "poll_id", "position",
+                    "fetched_at", *compared, "updated", *_REVISED))

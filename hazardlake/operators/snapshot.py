@@ -79,3 +79,9 @@ def quake_snapshot_from_daily(daily: DataFrame, now) -> DataFrame:
     """
     cutoff = as_instant(now) - LOOKBACK
     return quake_snapshot(daily.where(F.col("event_date") >= F.lit(cutoff.date())), now)
+
+
+def fire_snapshot_from_daily(daily: DataFrame, places: DataFrame | PlaceIndex, now) -> DataFrame:
+    """The recent fires from the date-partitioned archive, reading only the dates they can have."""
+    cutoff = as_instant(now) - LOOKBACK
+    return fire_snapshot(daily.where(F.col("event_date") >= F.lit(cutoff.date())), places, now)

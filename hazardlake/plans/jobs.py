@@ -8,16 +8,22 @@ archive recorded through January 2024; pass `now` for live use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazardlake.functions.timefmt import utc_date
 from hazardlake.operators import dashboard as views
 from hazardlake.operators import fires, quakes, summaries, topics
+from hazardlake.operators.fire_forecast import fire_forecast
 from hazardlake.operators.geocode import PlaceIndex
 from hazardlake.operators.snapshot import fire_snapshot, quake_snapshot, recent_fires
 from hazardlake.schemas import FIRE_DETECTION, QUAKE_POLL
 from hazardlake.session import materialize, work_dir
-from hazardlake.sources.archive import scan_fire_archive, scan_quake_archive
+from hazardlake.sources.archive import (
+    bad_archive_lines, distinct_archive_records, scan_fire_archive, scan_quake_archive,
+)
 from hazardlake.sources.tables import read_table
 from hazardlake.sources.topics import QUAKE_TOPIC, read_topic
+from hazardlake.streaming import catalog
 
 # Replay clocks: the quake archive view at the end of January 2024, and a
 # fire view during January 30 (the fire view keeps the current UTC date).
@@ -55,6 +61,24 @@ def fire_snapshot_24h(spark: SparkSession, data_dir: str, now=FIRE_REPLAY_NOW) -
     return fire_snapshot(fire_archive_scan(spark, data_dir), _t(spark, data_dir, "places"), now)
 
 
+def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the archive's many files as one table per hazard by event day, each record once.
+
+    Lines that don't parse go to a quarantine table; the rest of their file
+    stays. Returns where each record was first archived and its number of copies.
+    """
+    lines, folder = _t(spark, data_dir, "archive_lines"), work_dir(spark, "archive_history")
+    out = []
+    for hazard in ("earthquake", "wildfire"):
+        bad_archive_lines(lines, hazard).write.parquet(f"{folder}/quarantine/{hazard}")
+        records = distinct_archive_records(lines, hazard).withColumn("event_date", utc_date("event_time"))
+        # Rebalancing fills whole files per day and splits the days that hold much.
+        records.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{folder}/{hazard}")
+        out.append(spark.read.schema(records.schema).parquet(f"{folder}/{hazard}").select(
+            F.lit(hazard).alias("hazard"), "path", "line_no", "copies", "latitude", "longitude", "event_time"))
+    return out[0].unionByName(out[1])
+
+
 # Dashboard views.
 
 def quake_heatmap(spark, data_dir, now=QUAKE_REPLAY_NOW, cell: float = 1.0):
@@ -135,11 +159,25 @@ def quake_country_counts(spark, data_dir):
     return summaries.country_counts(first_valid_quakes(spark, data_dir), _t(spark, data_dir, "places"))
 
 
+def quake_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quake's first appearance and the later ones that changed its magnitude, status or location."""
+    return quakes.revision_history(quakes.land_quake_features(_t(spark, data_dir, "quake_polls")))
+
+
+def _merged_catalog(spark, data_dir) -> str:
+    store = work_dir(spark, "quake_catalog")
+    catalog.merge_polls(spark, _t(spark, data_dir, "quake_polls"), store)
+    return store
+
+
 def quake_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after merging every poll into an empty catalog."""
-    landed = quakes.land_quake_features(_t(spark, data_dir, "quake_polls"))
-    merged = quakes.merge_catalog(quakes.empty_catalog(spark), landed)
-    return merged.drop("first_order", "last_order")
+    """The stored catalog after merging every poll into a new one."""
+    return catalog.read_catalog(spark, _merged_catalog(spark, data_dir))
+
+
+def quake_catalog_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every poll merged into a new catalog added, revised and left unchanged."""
+    return catalog.read_versions(spark, _merged_catalog(spark, data_dir))
 
 
 # Fire feed.
@@ -167,6 +205,12 @@ def fire_country_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.nearest(rows).select("fetch_id", "row_no", "place_id", "cc", "distance_km")
 
 
+def fire_activity_forecast(spark: SparkSession, data_dir: str, day: str = "2024-01-29") -> DataFrame:
+    """Chance of a fire detection on `day` per whole-degree cell, with what was then observed."""
+    fetched = _t(spark, data_dir, "fire_fetches").select("fetch_id", "fetched_at")
+    return fire_forecast(fire_first_sightings(spark, data_dir).join(fetched, "fetch_id"), day)
+
+
 def fire_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and day: delivery lag of first sightings and the fresh share."""
     return summaries.delivery_lag(_t(spark, data_dir, "fire_detections"), _t(spark, data_dir, "fire_fetches"))
@@ -217,24 +261,7 @@ def seismic_hotspot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, quake_now=QUAKE_REPLAY_NOW,
                       fire_now=FIRE_REPLAY_NOW) -> DataFrame:
     """Load both snapshots once and return every view as (view, row JSON)."""
-    from pyspark.sql import functions as F
     wd = work_dir(spark, "dashboard_refresh")
     qs = materialize(quake_snapshot_24h(spark, data_dir, quake_now), f"{wd}/quake_snapshot")
     fs = materialize(fire_snapshot_24h(spark, data_dir, fire_now), f"{wd}/fire_snapshot")
-    panels = {
-        "quake_heatmap": views.heat_cells(qs, 1.0, weight="magnitude"),
-        "quake_map_center": views.map_center(qs),
-        "fire_heatmap": views.heat_cells(fs, 1.0),
-        "fire_map_center": views.map_center(fs),
-        "magnitude_histogram": views.magnitude_histogram(qs),
-        "quake_minute_timeline": views.minute_timeline(qs),
-        "top_quake_regions": views.top_k(qs, "region", 10),
-        "top_fire_countries": views.top_k(fs, "country_code", 10),
-        "depth_histogram": views.depth_histogram(qs, 30),
-        "magnitude_vs_depth": views.magnitude_vs_depth(qs),
-    }
-    out = None
-    for name, df in panels.items():
-        part = df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return views.all_views(qs, fs)

@@ -22,7 +22,9 @@ from hazardlake.streaming.archive import (
     start_topic_archive,
 )
 from hazardlake.streaming.dedup import FIRST_RECORD, first_record_per_key
+from hazardlake.streaming.board import refresh_dashboard, shown_records
 from hazardlake.streaming.monitor import MonitorPaths, run_until_any_stops, start_monitor
+from hazardlake.streaming.notify import read_notifications, start_notifications
 from hazardlake.streaming.sinks import read_change_log, start_change_log, start_parquet
 
 
@@ -141,6 +143,22 @@ def fire_topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dedup(spark, data_dir, FIRE_TOPIC, "fire_topic_dedup")
 
 
+def quake_notifications(spark: SparkSession, data_dir: str, min_mag: float = 3.5,
+                        radius_km: float = 100.0) -> DataFrame:
+    """Notices to every place within `radius_km` of a quake above `min_mag`, on its first alert only."""
+    folder = work_dir(spark, "quake_notifications")
+    alerts = quake_alerts(decoded_stream(spark, topic_path(data_dir), QUAKE_TOPIC), min_mag)
+    start_notifications(alerts, read_table(spark, data_dir, "places"), folder, radius_km).awaitTermination()
+    return read_notifications(spark, folder)
+
+
+def topics_to_dashboard(spark: SparkSession, data_dir: str, now="2024-01-30T12:00:00+00:00") -> DataFrame:
+    """Archive both topics by day and return the records that the dashboard built from them shows."""
+    board = refresh_dashboard(spark, topic_path(data_dir), read_table(spark, data_dir, "places"),
+                              work_dir(spark, "topics_to_dashboard"), now)
+    return shown_records(board)
+
+
 def hazard_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four streams to the end of the topic; report rows archived."""
     wd = work_dir(spark, "hazard_stream_monitor")

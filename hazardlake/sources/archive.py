@@ -27,12 +27,17 @@ _NULL_TOKEN = "\u0001"
 _BAD = "_malformed"
 
 
-def split_lines(lines: DataFrame, fields) -> DataFrame:
-    """Split `line` into text fields; `_malformed` marks a wrong field count."""
+def _split(fields) -> F.Column:
+    """The text fields of `line`; `_malformed` marks a wrong field count."""
     names = [n for n, _ in fields]
     ddl = ", ".join(f"`{n}` STRING" for n in names) + f", `{_BAD}` STRING"
     opts = {"columnNameOfCorruptRecord": _BAD, "nullValue": _NULL_TOKEN, "mode": "PERMISSIVE"}
-    return lines.select("path", "line_no", F.from_csv(F.col("line"), ddl, opts).alias("_f"))
+    return F.from_csv(F.col("line"), ddl, opts)
+
+
+def _is_bad(fields) -> F.Column:
+    split = _split(fields)
+    return split.isNull() | split[_BAD].isNotNull()
 
 
 def _typed(name: str, dtype: T.DataType, timestamp_format: str):
@@ -51,7 +56,7 @@ def scan_archive(lines: DataFrame, prefix: str, fields, timestamp_format: str =
     `line_no`. Timestamps are read with `timestamp_format` (the archive
     writer's millisecond form by default); text that does not match is null.
     """
-    split = split_lines(lines.where(F.col("path").startswith(prefix)), fields)
+    split = lines.where(F.col("path").startswith(prefix)).select("path", "line_no", _split(fields).alias("_f"))
     bad_line = F.col("_f").isNull() | F.col(f"_f.{_BAD}").isNotNull()
     bad_paths = split.where(bad_line).select("path").distinct()
     readable = split.join(bad_paths, "path", "left_anti")
@@ -86,3 +91,28 @@ def read_archive_files(spark: SparkSession, path: str, root: str | None = None)
     lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\n"))
                          .alias("_pos", "line"))
     return lines.select("path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def _fields(name: str) -> tuple[str, list]:
+    return {"earthquake": (QUAKE_ARCHIVE_PREFIX, QUAKE_ARCHIVE_FIELDS),
+            "wildfire": (FIRE_ARCHIVE_PREFIX, FIRE_ARCHIVE_FIELDS)}[name]
+
+
+def bad_archive_lines(lines: DataFrame, hazard: str) -> DataFrame:
+    """The lines of one hazard's archive that don't split into its fields."""
+    prefix, fields = _fields(hazard)
+    found = lines.where(F.col("path").startswith(prefix))
+    return found.where(_is_bad(fields)).select("path", "line_no", "line")
+
+
+def distinct_archive_records(lines: DataFrame, hazard: str) -> DataFrame:
+    """Typed records of one hazard's archive, each text once, at its first `path` and `line_no`, with its `copies`.
+
+    Copies are counted map-side before the shuffle, and only one of each is parsed.
+    """
+    prefix, fields = _fields(hazard)
+    first = (lines.where(F.col("path").startswith(prefix)).groupBy("line")
+             .agg(F.min(F.struct("path", "line_no")).alias("at"), F.count(F.lit(1)).alias("copies")))
+    first = first.select("at.*", "copies", "line")
+    return (first.where(~_is_bad(fields)).withColumn("_f", _split(fields))
+            .select("path", "line_no", "copies", *[_typed(n, t, ARCHIVE_TIMESTAMP) for n, t in fields]))

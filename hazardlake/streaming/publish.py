@@ -41,7 +41,18 @@ class PublisherCheckpoint:
         row = commits.agg(F.max_by("value", F.get_json_object("value", "$.run").cast("int")).alias("v")).first()
         return json.loads(row.v) if row and row.v else None
 
-    def _read(self, kind: str, schema: str, last: dict | None = None) -> DataFrame:
+    def first_commit(self, field: str, least: int) -> dict:
+        """The earliest committed run whose marker holds at least `least` in `field`."""
+        value = F.get_json_object("value", f"$.{field}").cast("long")
+        run = F.get_json_object("value", "$.run").cast("int")
+        commits = self.spark.read.text(f"{self.root}/commits").where(value >= least)
+        return json.loads(commits.agg(F.min_by("value", run)).first()[0])
+
+    def path(self, kind: str, commit: dict) -> str:
+        """Where a committed run keeps its rows of one kind."""
+        return f"{self.root}/{kind}/run={commit['run']}/attempt={commit['attempt']}"
+
+    def rows(self, kind: str, schema: str, last: dict | None = None) -> DataFrame:
         """Rows of committed runs. Runs commit in order and a run number is
         reused only by the replay of an uncommitted run, so the committed runs
         are exactly those up to the last marker: a partition filter."""
@@ -59,10 +70,10 @@ class PublisherCheckpoint:
         """Keys published by committed runs up to `last` (none when None)."""
         if last is None:
             return self.spark.createDataFrame([], "key string")
-        return self._read("seen", "key string", last)
+        return self.rows("seen", "key string", last)
 
     def messages(self, schema: str) -> DataFrame:
-        return self._read("messages", schema)
+        return self.rows("messages", schema)
 
     def write(self, kind: str, run: int, df: DataFrame) -> DataFrame:
         """Write one run attempt's rows to a fresh folder and read them back."""
@@ -88,7 +99,7 @@ def _after(at_col: str, id_col: str, marker: dict | None) -> F.Column:
     return (F.col(at_col) > at) | ((F.col(at_col) == at) & (F.col(id_col) > F.lit(marker["id"])))
 
 
-def _next_chunk(df: DataFrame, at_col: str, id_col: str, marker: dict | None,
+def next_chunk(df: DataFrame, at_col: str, id_col: str, marker: dict | None,
                 limit: int | None) -> tuple[DataFrame, dict | None]:
     """Rows of the next `limit` polls or fetches after the marker, and the new marker."""
     pending = df.where(_after(at_col, id_col, marker))
@@ -118,7 +129,7 @@ def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
     """
     ck = PublisherCheckpoint(spark, checkpoint)
     last = ck.last()
-    chunk, marker = _next_chunk(polls.select("poll_id", "fetched_at", "http_status", "features"),
+    chunk, marker = next_chunk(polls.select("poll_id", "fetched_at", "http_status", "features"),
                                 "fetched_at", "poll_id", last, max_polls)
     if marker is None:
         return None
@@ -160,7 +171,7 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     ck = PublisherCheckpoint(spark, checkpoint)
     last = ck.last()
     # The next fetches come from the fetch table, not from a pass over the rows.
-    units, marker = _next_chunk(fetches.select("fetch_id", "fetched_at", "product"), "fetched_at", "fetch_id",
+    units, marker = next_chunk(fetches.select("fetch_id", "fetched_at", "product"), "fetched_at", "fetch_id",
                                 last, max_fetches)
     if marker is None:
         return None

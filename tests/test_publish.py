@@ -6,7 +6,6 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 
-from hazardlake.operators import quakes
 from hazardlake.plans import jobs
 from hazardlake.session import work_dir
 from hazardlake.sources.tables import read_table
@@ -92,39 +91,6 @@ def test_quake_publisher_resumes_after_each_stop(spark, sf01):
     assert_same_rows(got, duck(sf01).sql(reference_sql()["quake_feed_publish"]), "resumed")
 
 
-def test_catalog_merge_poll_by_poll_equals_all_at_once(spark, sf001):
-    polls = read_table(spark, sf001, "quake_polls")
-    ids = [r.poll_id for r in polls.select("poll_id", "fetched_at").orderBy("fetched_at", "poll_id").collect()]
-    catalog = quakes.empty_catalog(spark)
-    path = work_dir(spark, "test_catalog")
-    for i, pid in enumerate(ids):
-        landed = quakes.land_quake_features(polls.where(polls.poll_id == pid))
-        merged = quakes.merge_catalog(catalog, landed)
-        merged.write.parquet(f"{path}/v{i}")
-        catalog = spark.read.parquet(f"{path}/v{i}")
-    again = quakes.merge_catalog(catalog, quakes.land_quake_features(polls.where(polls.poll_id == ids[len(ids) // 2])))
-    once = jobs.quake_catalog_merge(spark, sf001)
-    drop = ["first_order", "last_order"]
-    assert_same_rows(catalog.drop(*drop), once, "one at a time")
-    assert_same_rows(again.drop(*drop), once, "merged again")
-
-
-def test_catalog_merge_paths_agree(spark, sf001):
-    polls = read_table(spark, sf001, "quake_polls")
-    ordered = [r.poll_id for r in polls.select("poll_id", "fetched_at").orderBy("fetched_at", "poll_id").collect()]
-    half = set(ordered[: len(ordered) // 2])
-    first = quakes.merge_catalog(quakes.empty_catalog(spark),
-                                 quakes.land_quake_features(polls.where(polls.poll_id.isin(half))))
-    path = work_dir(spark, "test_catalog_paths")
-    first.write.parquet(path)
-    base = spark.read.parquet(path)
-    rest = quakes.land_quake_features(polls.where(~polls.poll_id.isin(half)))
-    split = quakes.merge_catalog(base, rest)
-    joined = quakes.merge_catalog(base, rest, max_broadcast_ids=0)
-    assert_same_rows(split.drop("first_order", "last_order"), joined.drop("first_order", "last_order"), "paths")
-    assert_same_rows(split.drop("first_order", "last_order"), jobs.quake_catalog_merge(spark, sf001), "all")
-
-
 def test_uncommitted_attempt_leaves_no_trace(spark, sf01):
     from hazardlake.streaming.publish import PublisherCheckpoint
     polls = read_table(spark, sf01, "quake_polls")
