@@ -45,7 +45,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from every source the share of words that its weight asks for, whole documents but for one or two per shard."""
+    """Take from every source the share of words that its weight asks for, in whole documents."""
     return mixed_documents(docs)
 
 

@@ -73,17 +73,17 @@ def _targets(sized: DataFrame, weights: tuple[int, ...], repeats: int) -> DataFr
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, seed: int = 17) -> DataFrame:
-    """The mix as documents: the columns of ``docs``, one row per copy taken.
+    """The mix as documents: the columns of ``docs``, one row per copy taken, always with its whole text.
 
-    A document taken in part gives a row with that many of its first words.
+    A document gives a copy each time the words taken from its shard pass its
+    first word. If they all lie inside one document, that one is given, so no
+    shard with a quota is left out. The given words differ from the quota by
+    less than the length of a document.
     """
-    rows = (_taken(docs, F.struct("*"), weights, repeats, seed).where("taken > 0")
-            .select("row", "size", "taken", F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")).alias("copy"))
-            .withColumn("words", F.expr("least(size, taken - (copy - 1) * size)")))
-    blank = r"[\x20\x09-\x0D]+"
-    first = F.array_join(F.slice(F.split(F.regexp_replace("row.text", f"^{blank}", ""), blank), 1, F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") < F.col("size"), first).otherwise(F.col("row.text"))
-    fresh = {"text": text}
-    if "n_chars" in docs.columns:
-        fresh["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return rows.select([fresh.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    # Times that a document's first word is among the first x when the shard's words are read round and round.
+    begun = "(({x} - (end - size) + total - 1) div total)"
+    copies = F.expr(f"""case when size > 0 then
+        greatest({begun.format(x='(first + quota)')} - {begun.format(x='first')}, if(taken = quota and quota > 0, 1, 0)) else 0 end""").cast("int")
+    return (_taken(docs, F.struct("*"), weights, repeats, seed).withColumn("copies", copies).where("copies > 0")
+            .select("row", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
+            .select([F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
