@@ -8,7 +8,8 @@ minhashes (48 in all) make 64 tables instead of 384 minhashes.
 1. Every text gives its set size, a digest of its set and its 64 table keys.
    Equal sets become one class, compared through its smallest id.
 2. In every table, a text is a candidate for the smallest id under its key.
-   Candidates that meet in two tables or more form clusters; that takes a
+   Candidates form clusters, also those that meet in a single table: texts
+   made of common passages may have another smallest id in each. That takes a
    number of rows in proportion to the texts, however many share a key.
 3. Clusters are compared on whole sets in blocks. First a few hubs meet all
    texts of the cluster, which joins most of it; then every text outside the
@@ -59,8 +60,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
              .select("doc_id", F.explode("keys").alias("key")))
     first = materialize(keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                         .where("low < high").select("key", "low"), f"{folder}/first")
-    candidates = (keyed.join(first, "key").where("doc_id > low").groupBy("doc_id", "low").count()
-                  .where("count > 1").select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    candidates = keyed.join(first, "key").where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b")).distinct()
     clusters = _in_blocks(connected_components(candidates))
     sets = materialize(docs.join(clusters, docs.doc_id == clusters.node).mapInArrow(
         _sets(width), "node long, cluster long, blocks int, hub boolean, shingles array<long>"), f"{folder}/sets")
