@@ -4,7 +4,9 @@ Every source has a target in words: its share by weight of the corpus's size,
 at most ``repeats`` times its own size, with the excess shared again by weight
 among the others. Sources are cut into shards of some hundred documents. A
 shard wins one block for every quotient target / (2k + 1) that reaches half a
-block, which is the highest-quotient rule with the block size as divisor. The
+block, which is the highest-quotient rule with the block size as divisor. A
+shard whose share is less than half a block gets it in single words, so that
+tiny sources aren't left out, and none gets more than ``repeats`` times its words. The
 quota is then taken from the shard's documents in seeded order, beginning at a
 seeded word and going round, so no document is taken more than ``repeats`` times.
 """
@@ -41,8 +43,9 @@ def _taken(docs: DataFrame, row: F.Column, weights: tuple[int, ...], repeats: in
             .withColumn("shard", F.expr("pmod(order, shards)"))
             .withColumn("end", F.sum("size").over(shard.orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("total", F.sum("size").over(shard)))
-    rows = (rows.withColumn("quota", F.expr(f"""{BLOCK} * least(
-                cast(round(target * total / greatest(source_size, 1) / {BLOCK}) as bigint), {repeats} * total div {BLOCK})"""))
+    rows = (rows.withColumn("share", F.expr("target * total / greatest(source_size, 1)"))
+            .withColumn("quota", F.expr(f"""cast(least({repeats} * total,
+                if(share < {BLOCK} / 2, round(share), {BLOCK} * round(share / {BLOCK}))) as bigint)"""))
             .withColumn("first", F.expr(f"pmod(xxhash64(source, shard, {seed}), greatest(total, 1))")))
     # Words of this document among the first x when the shard's words are read round and round.
     before = "({x} div total) * size + greatest(0, least(size, {x} % total - (end - size)))"
