@@ -40,7 +40,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     row per row: vec_id, n_links (other vectors linked directly), component_id
     (smallest vec_id reachable), kept (vec_id = component_id). Vectors that are
     null, empty, zero or hold null or non-finite components, and those without
-    a label, link with nothing. Vectors of different length never link.
+    a label, link with nothing. Vectors of different length never link. Rows that
+    repeat a vec_id with another embedding or label are vectors of their own.
     """
     spark, folder = vectors.sparkSession, work_dir(vectors.sparkSession, "vector-links")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")
@@ -48,13 +49,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     rows = rows.withColumn("list", F.when(usable, F.xxhash64("label", F.size("embedding")))) \
         .withColumn("same", F.when(usable, F.struct(F.xxhash64("embedding").alias("a"), F.hash("embedding").alias("b"))))
     groups = materialize(rows.where("list is not null").groupBy("list", "same").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies")), f"{folder}/groups")
-    nodes = rows.join(groups.select("list", "same", "copies", F.col("node").alias("vec_id")), ["list", "same", "vec_id"]) \
-        .dropDuplicates(["vec_id"]).select("list", "vec_id", "copies", "embedding")
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()), f"{folder}/groups")
+    nodes = rows.join(groups, ["list", "same", "vec_id"]).dropDuplicates(["node"]).select("list", "node", "copies", "embedding", "vec_id", "same")
 
-    sample = nodes.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()
+    sample = nodes.orderBy(F.xxhash64("vec_id"), "list", "same").limit(SAMPLE).select("embedding").collect()
     pivots = spark.sparkContext.broadcast(_apart([np.array(r.embedding) for r in sample]))
-    described = materialize(nodes.mapInArrow(_describe(pivots), "list long, node long, copies long, vector array<double>, nearest array<int>"),
+    described = materialize(nodes.select("list", "node", "copies", "embedding").mapInArrow(_describe(pivots), "list long, node long, copies long, vector array<double>, nearest array<int>"),
                             f"{folder}/described")
     sizes = materialize(described.groupBy("list", F.expr("nearest[0]").alias("pivot")).agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), f"{folder}/sizes")
@@ -69,8 +69,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                         .mapInArrow(_compare(cosine), "node long, links long, other long"), f"{folder}/found")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    linked = groups.join(links, "node", "left").join(parts, "node", "left").select(
-        "list", "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
+    placed = materialize(groups.join(links, "node", "left").join(parts, "node", "left").select(
+        "list", "same", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("part")), f"{folder}/placed")
+    names = materialize(placed.groupBy("part").agg(F.min("vec_id").alias("component")), f"{folder}/names")
+    linked = placed.join(names, "part").select("list", "same", "n_links", "component")
     return (rows.select("vec_id", "list", "same").join(linked, ["list", "same"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.expr("vec_id = component_id"), F.lit(True))))

@@ -41,6 +41,15 @@ def test_links(spark, rows):
     assert link_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_links_of_repeated_ids(spark):
+    """Every row counts by its own embedding and label, also where rows share a vec_id."""
+    east, north = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(5, east, 0), (5, north, 0), (5, east, 1), (7, [1.0, 0.01, 0.0], 0), (3, [0.01, 1.0, 0.0], 0), (8, [1.0, 0.0, 0.01], 1), (8, [1.0, 0.0, 0.01], 1)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == sorted([
+        (5, 1, 5, True), (7, 1, 5, False), (5, 1, 3, False), (3, 1, 3, True), (5, 2, 5, True), (8, 2, 5, False), (8, 2, 5, False)])
+
+
 def test_top_products(spark, rows):
     whole = [(k, [int(10 * x) for x in v] if _sound(v) else None) for k, v, *_ in rows]
     vectors = spark.createDataFrame(whole, "vec_id long, embedding array<bigint>".replace("bigint", "double").replace("double", "long"))
