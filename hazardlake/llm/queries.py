@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.llm.chunk_codes import decode_documents, encode_documents
 from hazardlake.llm.id_files import read_token_ids, write_token_ids
 from hazardlake.llm.language_model import score_documents
 from hazardlake.llm.near_copies import near_copies
 from hazardlake.llm.packing import pack_documents
 from hazardlake.llm.secret_scan import find_secrets
 from hazardlake.llm.source_mix import mix_sources
+from hazardlake.llm.token_groups import align_documents, weigh_links
 from hazardlake.llm.top_products import top_products
 from hazardlake.llm.toxic_passages import fit_toxic_model, toxic_passages
 from hazardlake.llm.vector_links import link_vectors
@@ -23,9 +25,9 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +92,19 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = "pmod(crc32(cast(doc_id as string)), 5) = 1"
     return score_documents(_table(spark, sf_dir, "documents"), f"not ({held_out})").select(
         "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def reencoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document, decode its ids again, and list their number and a digest of both."""
+    encoded = encode_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
+    return decode_documents(encoded, tokenizer_path()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.expr("sha2(array_join(ids, ','), 256)").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of every document, and weigh the links between them by the documents that hold them."""
+    aligned = align_documents(_table(spark, sf_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

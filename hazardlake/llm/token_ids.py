@@ -22,13 +22,19 @@ _CUT = re.compile(r"(?=[^\S\x1c-\x1f]\S)")
 
 
 class TokenIds:
-    """Encodes texts with the tokenizer of a file; special tokens in a text are ordinary text."""
+    """Encodes texts with the tokenizer of a file.
 
-    def __init__(self, path: str) -> None:
+    The string of a special token in a text gives that token, as is the library's
+    default; with ``plain`` it is ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [token.content for token in added if not (plain and token.special)]
         about = json.loads(self.tokenizer.to_str())
         split = about["pre_tokenizer"] or {}
         self.by_piece = (about["normalizer"] is None and split.get("type") == "ByteLevel"
@@ -39,7 +45,22 @@ class TokenIds:
         """The ids (unsigned 32-bit) of every text; none for a null or empty one."""
         texts = [text or "" for text in texts]
         if not self.by_piece:
-            return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return self.encode_whole(texts)
+        if marked := [k for k, text in enumerate(texts) if self.has_special(text)]:
+            whole = dict(zip(marked, self.encode_whole([texts[k] for k in marked])))
+            rest = iter(self._encode_pieces([text for k, text in enumerate(texts) if k not in whole]))
+            return [whole[k] if k in whole else next(rest) for k in range(len(texts))]
+        return self._encode_pieces(texts)
+
+    def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text, by the library alone."""
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def has_special(self, text: str) -> bool:
+        """Whether the text holds a string that the tokenizer sets apart before it splits the rest."""
+        return any(token in text for token in self.special)
+
+    def _encode_pieces(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [_CUT.split(text) if "\0" in text else text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0") for text in texts]
         lacking = self._lacking(pieces)
         if odd := set(filter(_is_odd, lacking)):
@@ -64,7 +85,20 @@ def _is_odd(piece: str) -> bool:
     return piece[:1].isspace() and (len(piece) == 1 or piece[1].isspace())
 
 
+def vocabulary_bytes(tokenizer) -> list[bytes]:
+    """What every id of a byte-level tokenizer stands for.
+
+    Such a vocabulary spells each byte as one character: printable ones of
+    Latin-1 as themselves, the others in order from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    other = [b for b in range(256) if b not in printable]
+    spelled = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(other)}
+    tokens = [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
+    return [bytes(spelled[c] for c in t) if all(c in spelled for c in t) else t.encode() for t in tokens]
+
+
 @lru_cache(maxsize=2)
-def token_ids(path: str) -> TokenIds:
+def token_ids(path: str, plain: bool = False) -> TokenIds:
     """The encoder of a tokenizer file, shared by all tasks of a Python worker."""
-    return TokenIds(path)
+    return TokenIds(path, plain)
