@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hazardlake.llm.packing import row_slices
 from hazardlake.llm.token_ids import TokenIds, token_ids, vocabulary_bytes
@@ -64,7 +65,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")
                      for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
-    return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias("text")).schema)
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def chunks(text: bytes) -> list[bytes]:

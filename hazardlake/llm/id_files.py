@@ -31,11 +31,13 @@ def encode_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = np.asarray(ids, np.uint64)
     step, selector = np.ones(len(ids), np.int64), np.zeros(len(ids), np.int64)
     free = np.ones(len(ids), bool)
+    widths = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
     for s, (n, width) in enumerate(LAYOUTS, 1):
-        wide = ids >> np.uint64(width) != 0
-        if n > len(ids) or n > 1 and wide.mean() > 1 - 1 / len(ids) * n:
+        wide = widths > width
+        if np.count_nonzero(wide) > len(ids) - n:
             continue
-        past = np.concatenate([[0], np.cumsum(wide)])
+        past = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(wide, out=past[1:])
         fits = np.flatnonzero(free[:len(ids) - n + 1] & (past[n:] == past[:len(ids) - n + 1]))
         step[fits], selector[fits], free[fits] = n, s, False
     starts, at, steps = [], 0, step.tolist()

@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.llm.frequent import least_frequent
 from hazardlake.llm.recurrent import Trainer, first_weights, log_probabilities, shapes
 from hazardlake.llm.words import bounds, slices, word_hashes
 from hazardlake.session import materialize, work_dir
 
 SINGLE = 64
 ENDINGS = 32
-FREQUENT = 1 << 19
+#: Words whose counts all tasks get.
+FREQUENT = 1 << 18
 #: Words that run through the network together.
 BATCH_WORDS = 1 << 21
 PASSES = 2
@@ -69,7 +71,7 @@ def score_documents(docs: DataFrame, learns: str = "true") -> DataFrame:
     weights = first_weights(classes, np.log((counts.class_words + 1) / (counts.class_words + 1).sum()).astype(np.float32))
     for _ in range(PASSES):
         rows = taught.mapInArrow(_train(shared, weights), "place int, value double, words double").groupBy("place").agg(
-            (F.sum("value") / F.sum("words")).alias("value")).orderBy("place").toPandas()
+            (F.sum("value") / F.sum("words")).alias("value")).orderBy("place").toArrow().to_pandas()
         if len(rows):
             flat, weights = rows["value"].to_numpy(np.float32), {}
             for name, shape in shapes(classes).items():
@@ -106,7 +108,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(vocabulary: DataFrame) -> _Counts:
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = vocabulary.where(F.col("n") >= least_frequent(vocabulary, FREQUENT)).toArrow().to_pandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     classes = np.where(np.arange(len(top)) < SINGLE, np.arange(len(top)), SINGLE + top.ending.to_numpy(np.int64))
     words, kinds = np.zeros(SINGLE + ENDINGS), np.zeros(SINGLE + ENDINGS)
     words[:min(SINGLE, len(top))], kinds[:min(SINGLE, len(top))] = top.n[:SINGLE], 1

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -144,12 +145,17 @@ def _exact(tree) -> set[bytes] | None:
     return texts
 
 
+@lru_cache(maxsize=1)
+def _slots(kind: str) -> np.ndarray:
+    """A number for every possible trigram, all 0 between uses."""
+    return np.zeros(1 << 24, kind)
+
+
 def _postings(texts: list[bytes], wanted: list[bytes]) -> dict[bytes, np.ndarray]:
     """For each wanted trigram the numbers of the texts that hold it, ascending."""
     joined = np.frombuffer(b" ".join(texts) + b"   ", np.uint8)
     codes = joined[:-2].astype(np.uint32) << 16 | joined[1:-1].astype(np.uint32) << 8 | joined[2:]
-    slot = np.zeros(1 << 24, np.uint8) if not hasattr(_postings, "slot") else _postings.slot
-    _postings.slot = slot
+    slot = _slots(np.min_scalar_type(len(wanted)).str)
     keys = [int.from_bytes(t, "big") for t in wanted]
     slot[keys] = np.arange(1, len(keys) + 1)
     found = slot[codes]

@@ -27,6 +27,7 @@ from hazardlake.session import materialize, work_dir
 
 #: Parts that a vector's places are dealt to, by the number of places in which two words may differ.
 PARTS = {1: 3, 2: 5}
+LONG_WORD = 100
 
 
 def spelling_variants(words: DataFrame, least_length: int = 7, least_count: int = 2, factor: int = 10) -> DataFrame:
@@ -57,7 +58,7 @@ def spelling_variants(words: DataFrame, least_length: int = 7, least_count: int
 
 
 def _near_pairs(signed: DataFrame) -> DataFrame:
-    """(a, a_n, b, b_n) for every two words that one edit apart; a pair may come several times."""
+    """(a, a_n, b, b_n) for every two words that are one edit apart; a pair may come several times."""
     def keyed(signatures: str, shorter: str, name: str) -> DataFrame:
         """The words by signature and by each half that an edit may leave; ``shorter`` is the length of the pair's shorter word."""
         half = f"({shorter}) div 2"
@@ -65,10 +66,14 @@ def _near_pairs(signed: DataFrame) -> DataFrame:
         rows = signed.select("word", "n", signatures, sides.alias("side"))
         return rows.select(F.col("word").alias(name), F.col("n").alias(f"{name}_n"), "side", F.explode(signatures).alias("signature")) \
             .select(F.xxhash64("side", "signature").alias("key"), name, f"{name}_n")
-    one_edit = F.expr("levenshtein(a, b, 1) = 1")
+    def one_edit(a_rest: int) -> F.Column:
+        """Long words are compared from their first difference on, as the edit distance takes the square of their length."""
+        differs = "array_position(zip_with(split(a, ''), split(b, ''), (x, y) -> not x <=> y), true)"
+        return F.expr(f"if(length(a) <= {LONG_WORD}, levenshtein(a, b, 1) = 1, "
+                      f"substring(a, cast({differs} as int) + {a_rest}) = substring(b, cast({differs} as int) + 1))")
     replaced = keyed("two", "length(word)", "a").join(
-        keyed("two", "length(word)", "a").withColumnsRenamed({"a": "b", "a_n": "b_n"}), "key").where(F.expr("a < b") & one_edit)
-    inserted = keyed("one", "length(word)", "a").join(keyed("one", "length(word) - 1", "b"), "key").where(one_edit)
+        keyed("two", "length(word)", "a").withColumnsRenamed({"a": "b", "a_n": "b_n"}), "key").where(F.expr("a < b") & one_edit(1))
+    inserted = keyed("one", "length(word)", "a").join(keyed("one", "length(word) - 1", "b"), "key").where(one_edit(0))
     return replaced.drop("key").union(inserted.drop("key"))
 
 

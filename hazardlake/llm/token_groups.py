@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.llm.frequent import least_frequent
 from hazardlake.llm.packing import row_slices
 from hazardlake.llm.token_ids import KEPT_PIECES, token_ids, vocabulary_bytes
 from hazardlake.session import materialize, work_dir
@@ -103,7 +104,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     highest = counts.groupBy(F.expr("link >> 32").alias("a")).agg(F.max("n").alias("most"))
     counts = materialize(counts.withColumn("a", F.expr("link >> 32")).join(F.broadcast(highest), "a")
                          .select("link", "n", (F.col("n") == F.col("most")).alias("best")), f"{folder}/weights")
-    least = _least_frequent(counts)
+    least = least_frequent(counts, BROADCAST_LINKS)
     sums = [F.sum("times").alias("n_links"), F.sum(F.expr("if(best, times, 0)")).alias("n_best"), F.sum(F.expr("times * n")).alias("count_sum")]
     frequent = F.broadcast(counts.where(F.col("n") >= least))
     parts = links.join(frequent, "link").groupBy("row").agg(*sums).union(
@@ -113,17 +114,6 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     return rows.drop("links").join(total, "row", "left").drop("row").fillna(0, names)
 
 
-def _least_frequent(counts: DataFrame) -> int:
-    """The least power of two that at most ``BROADCAST_LINKS`` links reach."""
-    sizes = counts.groupBy(F.expr("length(bin(n))").alias("bits")).agg(F.count("*").alias("links")).collect()
-    total, least = 0, 1 << 62
-    for bits, n in sorted(sizes, reverse=True):
-        if (total := total + n) > BROADCAST_LINKS:
-            break
-        least = 1 << bits - 1
-    return least
-
-
 def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For tokens given by where they end, the last B token of the group of every A and every B token."""
     to_b, to_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)

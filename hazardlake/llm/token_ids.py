@@ -17,6 +17,7 @@ import numpy as np
 
 #: Pieces kept per process, about 200 MB; later ones are encoded each time.
 KEPT_PIECES = 1 << 20
+JOINED_PIECES = 1 << 12
 #: Before white space that a word follows. Control characters that only Python counts as white space don't cut.
 _CUT = re.compile(r"(?=[^\S\x1c-\x1f]\S)")
 
@@ -39,6 +40,7 @@ class TokenIds:
         split = about["pre_tokenizer"] or {}
         self.by_piece = (about["normalizer"] is None and split.get("type") == "ByteLevel"
                          and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.sizes = np.fromiter(map(len, vocabulary_bytes(self.tokenizer)), np.int64) if self.by_piece else None
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -63,19 +65,33 @@ class TokenIds:
     def _encode_pieces(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [_CUT.split(text) if "\0" in text else text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0") for text in texts]
         lacking = self._lacking(pieces)
-        if odd := set(filter(_is_odd, lacking)):
+        odd = set(filter(_is_odd, lacking))
+        if odd:
             pieces = [parts if odd.isdisjoint(parts) else _CUT.split(text) for parts, text in zip(pieces, texts)]
             lacking = self._lacking(pieces)
-        order = list(lacking)
-        encoded = self.tokenizer.encode_batch_fast(order, add_special_tokens=False)
-        more = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(order, encoded)}
+        more = self._encode_new(list(lacking))
         if len(self.known) < KEPT_PIECES:
-            self.known.update((piece, ids) for piece, ids in more.items() if not _is_odd(piece))
-            more = {piece: ids for piece, ids in more.items() if piece not in self.known}
+            odd = {piece: more.pop(piece) for piece in odd.intersection(more)}
+            self.known.update(more)
+            more = odd
         get = self.known.get
         return [np.frombuffer(b"".join([get(p) or more.get(p, b"") for p in parts] if more else map(get, parts)), "<u4")
                 for parts in pieces]
 
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of every piece. Those that begin with a cut are encoded as one text, which takes half the time."""
+        alone = [piece for piece in pieces if not _CUT.match(piece)]
+        found = {piece: ids.tobytes() for piece, ids in zip(alone, self.encode_whole(alone))}
+        joined = [piece for piece in pieces if piece not in found]
+        for k in range(0, len(joined), JOINED_PIECES):
+            part = joined[k:k + JOINED_PIECES]
+            ids = self.encode_whole(["".join(part)])[0]
+            ends = np.cumsum([len(piece.encode()) for piece in part])
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
+            data = ids.tobytes()
+            found.update(zip(part, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        return found
+
     def _lacking(self, pieces: list[list[str]]) -> set[str]:
         return set().union(*pieces).difference(self.known)
 
