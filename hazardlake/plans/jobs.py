@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.functions.timefmt import utc_date
+from hazardlake.functions.timefmt import iso_instant, utc_date
 from hazardlake.operators import dashboard as views
 from hazardlake.operators import fires, quakes, summaries, topics
+from hazardlake.operators.aftershocks import mainshocks
 from hazardlake.operators.fire_forecast import fire_forecast
 from hazardlake.operators.geocode import PlaceIndex
+from hazardlake.operators.incidents import assign_incidents, summarize_incidents
 from hazardlake.operators.snapshot import fire_snapshot, quake_snapshot, recent_fires
 from hazardlake.schemas import FIRE_DETECTION, QUAKE_POLL
 from hazardlake.session import materialize, work_dir
@@ -180,6 +182,11 @@ def quake_catalog_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_versions(spark, _merged_catalog(spark, data_dir))
 
 
+def quake_aftershocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quake of the catalog with the stronger, earlier quake that it follows, null for independent ones."""
+    return mainshocks(quake_catalog_merge(spark, data_dir).withColumn("at", iso_instant("time_str")))
+
+
 # Fire feed.
 
 def fire_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +218,12 @@ def fire_activity_forecast(spark: SparkSession, data_dir: str, day: str = "2024-
     return fire_forecast(fire_first_sightings(spark, data_dir).join(fetched, "fetch_id"), day)
 
 
+def fire_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fires instead of pixels: detections joined over 1 km and 24 hours. Which incident each belongs to is kept as a table."""
+    members = assign_incidents(fire_first_sightings(spark, data_dir))
+    return summarize_incidents(materialize(members, f"{work_dir(spark, 'fire_incidents')}/members"))
+
+
 def fire_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and day: delivery lag of first sightings and the fresh share."""
     return summaries.delivery_lag(_t(spark, data_dir, "fire_detections"), _t(spark, data_dir, "fire_fetches"))
