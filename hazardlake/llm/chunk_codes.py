@@ -41,18 +41,19 @@ _UP_TO_LAST = re.compile(r"(?s).*(?=[^\S\x1c-\x1f]\S)")
 _FIRST = re.compile(r"(?=[^\S\x1c-\x1f]\S)")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """doc_id and ids (array) of every row of ``docs`` (doc_id, text; other columns are ignored).
 
     The ids are those of the tokenizers library without added special tokens. A
-    null or empty text has none; repeated rows come as often as they occur.
+    null or empty text has none; repeated rows come as often as they occur. With
+    ``decode`` a column text holds what the ids decode to, from the same task.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     routed = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         _route, f"doc_id {kind}, text string, chunk long")
     # Ranges of both columns split a chunk's documents over several tasks where they are very many.
     return routed.repartitionByRange("chunk", "doc_id").sortWithinPartitions("chunk").mapInArrow(
-        _encode(tokenizer_path), f"doc_id {kind}, ids array<int>")
+        _encode(tokenizer_path, decode), f"doc_id {kind}, ids array<int>" + ", text string" * decode)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -62,12 +63,15 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = vocabulary_bytes(token_ids(tokenizer_path).tokenizer)
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")
-                     for ids in batch.column(at).to_pylist()]
+            texts = [None if ids is None else _decode(spelled, ids) for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
+def _decode(spelled: list[bytes], ids: list[int]) -> str:
+    return b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")
+
+
 def chunks(text: bytes) -> list[bytes]:
     """The text cut by content; no cut falls within a character."""
     data = np.frombuffer(text, np.uint8)
@@ -165,13 +169,17 @@ class ChunkEncoder:
         return [*found, (left, middle, "")] if parts else []
 
 
-def _encode(tokenizer_path: str):
+def _encode(tokenizer_path: str, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(token_ids(tokenizer_path))
+        spelled = vocabulary_bytes(encoder.encoder.tokenizer)
         for batch in batches:
             for rows in row_slices(batch):
                 ids = encoder.encode(rows.column(1).to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = pa.array(np.concatenate(ids).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "ids"])
+                columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+                if decode:
+                    columns["text"] = pa.array([_decode(spelled, found.tolist()) for found in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
     return run

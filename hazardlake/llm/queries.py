@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.llm.chunk_codes import decode_documents, encode_documents
+from hazardlake.llm.chunk_codes import encode_documents
 from hazardlake.llm.id_files import read_token_ids, write_token_ids
 from hazardlake.llm.language_model import score_documents
 from hazardlake.llm.near_copies import near_copies
@@ -96,8 +96,7 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reencoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document, decode its ids again, and list their number and a digest of both."""
-    encoded = encode_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
-    return decode_documents(encoded, tokenizer_path()).select(
+    return encode_documents(_table(spark, sf_dir, "documents"), tokenizer_path(), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.expr("sha2(array_join(ids, ','), 256)").alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -11,6 +11,7 @@ long a group is.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -57,13 +58,13 @@ class PieceIds:
                  for text in texts]
         order = list(set().union(*words).difference(self.known))
         encoded = self.model.encode([word[1:] for word in order], num_threads=1)
-        more = {word: np.array(ids, "<u4").tobytes() for word, ids in zip(order, encoded)}
-        if len(self.known) < KEPT_PIECES:
-            self.known.update(more)
-            more = {}
-        get = self.known.get
-        return [np.frombuffer(b"".join([more[w] if w in more else get(w) for w in parts] if more else map(get, parts)), "<u4")
-                for parts in words]
+        more = {word: array("I", ids).tobytes() for word, ids in zip(order, encoded)}
+        self.known.update(more)
+        made = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for parts in words]
+        if len(self.known) > KEPT_PIECES:
+            for word in more:
+                del self.known[word]
+        return made
 
 
 #: Spaces and the word after them; spaces at the end belong to the last word.

@@ -15,8 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Pieces kept per process, about 200 MB; later ones are encoded each time.
-KEPT_PIECES = 1 << 20
+#: Pieces kept per process, about 50 MB; later ones are encoded each time.
+KEPT_PIECES = 1 << 18
 JOINED_PIECES = 1 << 12
 #: Before white space that a word follows. Control characters that only Python counts as white space don't cut.
 _CUT = re.compile(r"(?=[^\S\x1c-\x1f]\S)")
@@ -70,13 +70,12 @@ class TokenIds:
             pieces = [parts if odd.isdisjoint(parts) else _CUT.split(text) for parts, text in zip(pieces, texts)]
             lacking = self._lacking(pieces)
         more = self._encode_new(list(lacking))
-        if len(self.known) < KEPT_PIECES:
-            odd = {piece: more.pop(piece) for piece in odd.intersection(more)}
-            self.known.update(more)
-            more = odd
-        get = self.known.get
-        return [np.frombuffer(b"".join([get(p) or more.get(p, b"") for p in parts] if more else map(get, parts)), "<u4")
-                for parts in pieces]
+        self.known.update(more)
+        made = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for parts in pieces]
+        # Odd pieces depend on the text after them.
+        for piece in more if len(self.known) > KEPT_PIECES else odd.intersection(more):
+            del self.known[piece]
+        return made
 
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of every piece. Those that begin with a cut are encoded as one text, which takes half the time."""
@@ -85,11 +84,11 @@ class TokenIds:
         joined = [piece for piece in pieces if piece not in found]
         for k in range(0, len(joined), JOINED_PIECES):
             part = joined[k:k + JOINED_PIECES]
-            ids = self.encode_whole(["".join(part)])[0]
-            ends = np.cumsum([len(piece.encode()) for piece in part])
-            cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")).tolist()]
+            ids = self.encode_whole([text := "".join(part)])[0]
+            sizes = np.fromiter(map(len, part if text.isascii() else map(str.encode, part)), np.int64, len(part))
+            cuts = [0, *(4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(sizes), "right")).tolist()]
             data = ids.tobytes()
-            found.update(zip(part, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+            found.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
         return found
 
     def _lacking(self, pieces: list[list[str]]) -> set[str]:

@@ -99,8 +99,7 @@ def test_aligned_tokens(spark, folder, texts):
     names = [pieces.id_to_piece(k) for k in range(pieces.get_piece_size())]
     spelled = [bytes([int(n[3:5], 16)]) if pieces.is_byte(k) else n.replace("▁", " ").encode() for k, n in enumerate(names)]
     rows = {k: _aligned(text, library, pieces, vocabulary_bytes(library), spelled) for k, text in {**texts, None: "no id"}.items()}
-    links = {k: sum((Counter({(a, b): n * m for a, n in Counter(x).items() for b, m in Counter(y).items()}) for x, y in groups), Counter())
-             for k, groups in rows.items()}
+    links = {k: Counter((a, b) for x, y in groups for a in x for b in y) for k, groups in rows.items()}
     counts = Counter(link for found in links.values() for link in found)
     most = defaultdict(int)
     for (a, _), n in counts.items():
