@@ -51,8 +51,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     kind = docs.schema["doc_id"].dataType.simpleString()
     routed = docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         _route, f"doc_id {kind}, text string, chunk long")
-    # Ranges of both columns split a chunk's documents over several tasks where they are very many.
-    return routed.repartitionByRange("chunk", "doc_id").sortWithinPartitions("chunk").mapInArrow(
+    # Rebalancing splits a chunk's documents over several tasks where they are very many.
+    return routed.hint("rebalance", "chunk").sortWithinPartitions("chunk").mapInArrow(
         _encode(tokenizer_path, decode), f"doc_id {kind}, ids array<int>" + ", text string" * decode)
 
 
