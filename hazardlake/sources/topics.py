@@ -12,9 +12,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from hazardlake.functions.timefmt import iso_instant, midnight_of_date
-from hazardlake.schemas import FIRE_MESSAGE, FIRE_MESSAGE_NAMES, QUAKE_MESSAGE, QUAKE_MESSAGE_NAMES, TOPIC_RECORD
+from hazardlake.schemas import FIRE_MESSAGE, QUAKE_MESSAGE, TOPIC_RECORD
 
 QUAKE_TOPIC = "earthquakes"
 FIRE_TOPIC = "wildfires"
@@ -52,9 +53,29 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
 
-def _message(fields_schema, names):
-    parsed = F.from_json(F.col("value").cast("string"), fields_schema)
-    return [parsed[n].alias(n) for n in names]
+# A number as JSON writes it.
+_NUMBER = r"-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _decode(records: DataFrame, fields: StructType) -> DataFrame:
+    """The fields of each message, all null unless its value is one complete JSON object.
+
+    The value is parsed as the only element of an array, which text after the
+    object breaks. Where a text field holds a JSON number, the parser writes
+    that number anew, so its own text is taken from the value.
+    """
+    text = F.col("value").cast("string")
+    parsed = records.select("partition", "offset", text.alias("text"), F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(fields)).alias("m"))
+    parsed = parsed.select("partition", "offset", "text", F.when(F.size("m") == 1, F.get("m", F.lit(0))).alias("m"))
+
+    def field(name: str, kind: DataType) -> F.Column:
+        value = F.col("m")[name]
+        if not isinstance(kind, StringType):
+            return value
+        written = F.regexp_extract("text", rf'[{{,]\s*"{name}"\s*:\s*({_NUMBER})', 1)
+        same = written.try_cast("double") == value.try_cast("double")
+        return F.when(value.rlike(f"^{_NUMBER}$") & same, written).otherwise(value)
+    return parsed.select("partition", "offset", *[field(f.name, f.dataType).alias(f.name) for f in fields])
 
 
 def decode_quakes(records: DataFrame) -> DataFrame:
@@ -63,11 +84,9 @@ def decode_quakes(records: DataFrame) -> DataFrame:
     A missing field is null; a JSON number in a text field keeps its text; a
     null or malformed value gives all fields null.
     """
-    df = records.select("partition", "offset", *_message(QUAKE_MESSAGE, QUAKE_MESSAGE_NAMES))
-    return df.withColumn("event_time", iso_instant("time_str"))
+    return _decode(records, QUAKE_MESSAGE).withColumn("event_time", iso_instant("time_str"))
 
 
 def decode_fires(records: DataFrame) -> DataFrame:
     """Fire messages as typed rows; `event_time` is midnight UTC of `acq_date`."""
-    df = records.select("partition", "offset", *_message(FIRE_MESSAGE, FIRE_MESSAGE_NAMES))
-    return df.withColumn("event_time", midnight_of_date("acq_date"))
+    return _decode(records, FIRE_MESSAGE).withColumn("event_time", midnight_of_date("acq_date"))
