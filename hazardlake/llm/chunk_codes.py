@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hazardlake.llm.packing import row_slices
-from hazardlake.llm.token_ids import TokenIds, token_ids, vocabulary_bytes
+from hazardlake.llm.token_ids import FEW_PIECES, TokenIds, token_ids, vocabulary_bytes
 
 WINDOW = 32
 #: A cut every 512 bytes on average.
@@ -171,7 +171,7 @@ class ChunkEncoder:
 
 def _encode(tokenizer_path: str, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(token_ids(tokenizer_path))
+        encoder = ChunkEncoder(token_ids(tokenizer_path, kept=FEW_PIECES))
         spelled = vocabulary_bytes(encoder.encoder.tokenizer)
         for batch in batches:
             for rows in row_slices(batch):

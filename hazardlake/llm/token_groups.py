@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.llm.frequent import least_frequent
 from hazardlake.llm.packing import row_slices
-from hazardlake.llm.token_ids import KEPT_PIECES, token_ids, vocabulary_bytes
+from hazardlake.llm.token_ids import FEW_PIECES, token_ids, vocabulary_bytes
 from hazardlake.session import materialize, work_dir
 
 #: Counts of this many frequent links are sent to all tasks (24 bytes each); others are joined by a shuffle.
@@ -61,7 +61,7 @@ class PieceIds:
         more = {word: array("I", ids).tobytes() for word, ids in zip(order, encoded)}
         self.known.update(more)
         made = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for parts in words]
-        if len(self.known) > KEPT_PIECES:
+        if len(self.known) > FEW_PIECES:
             for word in more:
                 del self.known[word]
         return made
@@ -126,7 +126,7 @@ def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _align(byte_path: str, piece_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_side, b_side = token_ids(byte_path, plain=True), piece_ids(piece_path)
+        a_side, b_side = token_ids(byte_path, plain=True, kept=FEW_PIECES), piece_ids(piece_path)
         aligner = _Aligner(vocabulary_bytes(a_side.tokenizer), b_side.spelled)
         for batch in batches:
             for rows in row_slices(batch):

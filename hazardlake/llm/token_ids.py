@@ -15,8 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Pieces kept per process, about 50 MB; later ones are encoded each time.
-KEPT_PIECES = 1 << 18
+#: Pieces kept per process, about 200 MB; later ones are encoded each time.
+KEPT_PIECES = 1 << 20
+#: The same where a process holds more besides, about 50 MB.
+FEW_PIECES = 1 << 18
 JOINED_PIECES = 1 << 12
 #: Before white space that a word follows. Control characters that only Python counts as white space don't cut.
 _CUT = re.compile(r"(?=[^\S\x1c-\x1f]\S)")
@@ -26,10 +28,10 @@ class TokenIds:
     """Encodes texts with the tokenizer of a file.
 
     The string of a special token in a text gives that token, as is the library's
-    default; with ``plain`` it is ordinary text.
+    default; with ``plain`` it is ordinary text. ``kept`` pieces are remembered.
     """
 
-    def __init__(self, path: str, plain: bool = False) -> None:
+    def __init__(self, path: str, plain: bool = False, kept: int = KEPT_PIECES) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,6 +43,7 @@ class TokenIds:
         self.by_piece = (about["normalizer"] is None and split.get("type") == "ByteLevel"
                          and split.get("use_regex", True) and not split.get("add_prefix_space"))
         self.sizes = np.fromiter(map(len, vocabulary_bytes(self.tokenizer)), np.int64) if self.by_piece else None
+        self.kept = kept
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -73,7 +76,7 @@ class TokenIds:
         self.known.update(more)
         made = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4") for parts in pieces]
         # Odd pieces depend on the text after them.
-        for piece in more if len(self.known) > KEPT_PIECES else odd.intersection(more):
+        for piece in more if len(self.known) > self.kept else odd.intersection(more):
             del self.known[piece]
         return made
 
@@ -114,6 +117,6 @@ def vocabulary_bytes(tokenizer) -> list[bytes]:
 
 
 @lru_cache(maxsize=2)
-def token_ids(path: str, plain: bool = False) -> TokenIds:
+def token_ids(path: str, plain: bool = False, kept: int = KEPT_PIECES) -> TokenIds:
     """The encoder of a tokenizer file, shared by all tasks of a Python worker."""
-    return TokenIds(path, plain)
+    return TokenIds(path, plain, kept)
