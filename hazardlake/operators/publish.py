@@ -22,20 +22,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from hazardlake.operators.fires import FRESH_HOURS
+from hazardlake.operators.fires import FRESH_HOURS, delivery_order
 from hazardlake.schemas import FIRE_MESSAGE_NAMES
 
 FIRE_CAP = 50
 
 
+def _is_fresh(fresh_hours: int) -> F.Column:
+    return F.expr(f"coalesce(acq_datetime >= fetched_at - INTERVAL {fresh_hours} HOURS, false)")
+
+
 def fresh_candidates(rows: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:
     """First occurrence of each event key in each fetch, among fresh rows.
 
     Each candidate carries its row's message fields (`m`), so publishing
     needs no second pass over the feed rows.
     """
-    fresh = rows.where(F.col("acq_datetime").isNotNull() & (
-        F.col("acq_datetime") >= F.col("fetched_at") - F.expr(f"INTERVAL {fresh_hours} HOURS")))
+    fresh = rows.where(_is_fresh(fresh_hours))
     first = F.min_by(F.struct("row_no", F.struct(*FIRE_MESSAGE_NAMES).alias("m")), "row_no")
     return (fresh.groupBy("fetch_id", "fetched_at", F.col("event_key").alias("key"))
             .agg(first.alias("_first"))
@@ -95,3 +98,15 @@ def fire_message_rows(cands: DataFrame, picks: DataFrame) -> DataFrame:
     """
     return (cands.join(picks.select("fetch_id", "key"), ["fetch_id", "key"], "left_semi")
             .select("fetch_id", "key", "m.*"))
+
+
+def unpublished_fires(rows: DataFrame, published: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:
+    """First delivery of every event key with a valid time that isn't among the `published` keys.
+
+    `reason` is `capped` if any delivery was fresh, so that only the cap kept it out, else `stale`.
+    """
+    first = F.struct("fetch_id", "row_no", "acq_datetime", *FIRE_MESSAGE_NAMES)
+    return (rows.groupBy(F.col("event_key").alias("key"))
+            .agg(F.min_by(first, delivery_order()).alias("m"), F.max(_is_fresh(fresh_hours)).alias("fresh"))
+            .where("m.acq_datetime IS NOT NULL").join(published, "key", "left_anti")
+            .select("key", "m.*", F.expr("if(fresh, 'capped', 'stale')").alias("reason")))

@@ -83,13 +83,13 @@ def _appearance_order() -> F.Column:
     return F.struct("fetched_at", "poll_id", "position")
 
 
-def first_valid_quakes(landed: DataFrame) -> DataFrame:
-    """The first valid appearance of every quake id, as its message fields.
+def first_valid_quakes(landed: DataFrame, *more: str) -> DataFrame:
+    """The first valid appearance of every quake id, as its message fields and the columns named in `more`.
 
     `min_by` on the appearance order aggregates map-side, so each task ships
     one row per id it saw before the shuffle.
     """
-    msg = F.struct(*QUAKE_MESSAGE_NAMES)
+    msg = F.struct(*QUAKE_MESSAGE_NAMES, *more)
     return (landed.groupBy("id").agg(F.min_by(msg, _appearance_order()).alias("m"))
             .select("m.*"))
 

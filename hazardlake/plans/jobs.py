@@ -259,6 +259,28 @@ def fire_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_fires(spark, ck).select("fetch_id", "key", *FIRE_FIELDS)
 
 
+def feeds_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both feeds, deliver the messages to a folder that stands for the broker, and return what arrived there."""
+    from hazardlake.streaming.delivery import carry_feeds, folder_sink, read_delivered
+    root = work_dir(spark, "feeds_to_topics")
+    carry_feeds(spark, _t(spark, data_dir, "quake_polls"), _t(spark, data_dir, "fire_detections"),
+                _t(spark, data_dir, "fire_fetches"), f"{root}/publishers", folder_sink(f"{root}/topics"))
+    return read_delivered(spark, f"{root}/topics")
+
+
+def fire_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages for the detections that the fire publisher left out as too old or over its cap, delivered to a folder."""
+    from hazardlake.streaming.delivery import deliver_fires, folder_sink
+    from hazardlake.streaming.publish import backfilled_fires, run_fire_backfill, run_fire_publisher
+    root = work_dir(spark, "fire_topic_backfill")
+    feed = _t(spark, data_dir, "fire_detections"), _t(spark, data_dir, "fire_fetches")
+    run_fire_publisher(spark, *feed, f"{root}/publisher")
+    run_fire_backfill(spark, *feed, f"{root}/publisher", f"{root}/backfill")
+    deliver_fires(spark, f"{root}/backfill", folder_sink(f"{root}/topics"))
+    return backfilled_fires(spark, f"{root}/backfill").select(
+        "key", "reason", "fetch_id", "row_no", "acq_datetime", "latitude", "longitude")
+
+
 QUAKE_FIELDS = ["id", "place", "magnitude", "magType", "time", "time_str", "longitude", "latitude", "depth",
                 "tsunami", "sig", "type", "status", "gap", "rms"]
 FIRE_FIELDS = ["latitude", "longitude", "brightness", "scan", "track", "acq_date", "acq_time", "satellite",

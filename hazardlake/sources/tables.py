@@ -26,10 +26,13 @@ def anti_join_seen(new: DataFrame, seen: DataFrame, key: str, max_broadcast_rows
     at most `max_broadcast_rows` distinct keys, its keys are broadcast and
     probed against `seen` map-side (a scan, no shuffle of `seen`); only the
     few hits come back to anti-join `new`. Larger inputs, such as a first
-    backfill, use the plain shuffle anti-join.
+    backfill, use the plain shuffle anti-join. The range of the new keys goes
+    to the scan of `seen` as literals: where keys begin with a date, it skips the files of other days.
     """
     keys = new.select(key).distinct()
-    if keys.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+    n, least, most = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    seen = seen.where(F.col(key).between(least, most))
+    if n > max_broadcast_rows:
         return new.join(seen.select(key), key, "left_anti")
     hits = seen.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
     return new.join(F.broadcast(hits), key, "left_anti")

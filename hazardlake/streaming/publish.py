@@ -30,10 +30,10 @@ class PublisherCheckpoint:
         self.spark, self.root = spark, root.rstrip("/")
         self.attempt = f"a{uuid.uuid4().hex}"
 
-    def last(self) -> dict | None:
-        """Marker of the last committed run (one row read on the driver)."""
+    def last(self, kind: str = "commits") -> dict | None:
+        """Marker of the last committed run (one row read on the driver), or of the last recorded delivery."""
         try:
-            commits = self.spark.read.text(f"{self.root}/commits")
+            commits = self.spark.read.text(f"{self.root}/{kind}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -52,10 +52,10 @@ class PublisherCheckpoint:
         """Where a committed run keeps its rows of one kind."""
         return f"{self.root}/{kind}/run={commit['run']}/attempt={commit['attempt']}"
 
-    def rows(self, kind: str, schema: str, last: dict | None = None) -> DataFrame:
-        """Rows of committed runs. Runs commit in order and a run number is
-        reused only by the replay of an uncommitted run, so the committed runs
-        are exactly those up to the last marker: a partition filter."""
+    def rows(self, kind: str, schema: str, last: dict | None = None, after: int = -1) -> DataFrame:
+        """Rows of committed runs after run `after`. Runs commit in order and a
+        run number is reused only by the replay of an uncommitted run, so the
+        committed runs are exactly those up to the last marker: a partition filter."""
         last = self.last() if last is None else last
         if last is None:
             return self.spark.createDataFrame([], schema)
@@ -63,7 +63,7 @@ class PublisherCheckpoint:
                    .select(F.get_json_object("value", "$.run").cast("int").alias("run"),
                            F.get_json_object("value", "$.attempt").alias("attempt")))
         return (self.spark.read.schema(schema + ", run int, attempt string").parquet(f"{self.root}/{kind}")
-                .where(F.col("run") <= last["run"]).join(commits, ["run", "attempt"], "left_semi")
+                .where((F.col("run") <= last["run"]) & (F.col("run") > after)).join(commits, ["run", "attempt"], "left_semi")
                 .drop("run", "attempt"))
 
     def seen(self, last: dict | None) -> DataFrame:
@@ -85,10 +85,10 @@ class PublisherCheckpoint:
         """A fresh folder for this attempt's intermediate tables."""
         return f"{self.root}/rounds/run={run}/attempt={self.attempt}/{name}"
 
-    def commit(self, run: int, marker: dict) -> None:
+    def commit(self, run: int, marker: dict, kind: str = "commits") -> None:
         record = json.dumps({"run": run, "attempt": self.attempt, **marker})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1) \
-            .write.text(f"{self.root}/commits/run={run}/attempt={self.attempt}")
+            .write.text(f"{self.root}/{kind}/run={run}/attempt={self.attempt}")
 
 
 def _after(at_col: str, id_col: str, marker: dict | None) -> F.Column:
@@ -118,7 +118,7 @@ def next_chunk(df: DataFrame, at_col: str, id_col: str, marker: dict | None,
 QUAKE_MESSAGE_SCHEMA = ("id string, place string, magnitude double, magType string, time bigint, "
                         "time_str string, longitude double, latitude double, depth double, tsunami string, "
                         "sig double, type string, status string, gap double, rms double, "
-                        "key binary, value binary, topic string")
+                        "poll_id bigint, key binary, value binary, topic string")
 
 
 def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
@@ -134,7 +134,7 @@ def run_quake_publisher(spark: SparkSession, polls: DataFrame, checkpoint: str,
     if marker is None:
         return None
     run = 0 if last is None else last["run"] + 1
-    first = quakes.first_valid_quakes(quakes.land_quake_features(chunk))
+    first = quakes.first_valid_quakes(quakes.land_quake_features(chunk), "poll_id")
     if last is None:
         fresh = first
     else:
@@ -162,6 +162,11 @@ FIRE_MESSAGE_SCHEMA = ("fetch_id bigint, key string, latitude double, longitude
 FIRE_MESSAGE_SCHEMA_COLS = [c.split()[0] for c in FIRE_MESSAGE_SCHEMA.split(", ")]
 
 
+def _fire_messages(rows: DataFrame, *more: str) -> DataFrame:
+    value = F.to_json(F.struct(*FIRE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
+    return rows.withColumns({"value": value, "topic": F.lit(FIRE_TOPIC)}).select(*FIRE_MESSAGE_SCHEMA_COLS, *more)
+
+
 def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: DataFrame, checkpoint: str,
                        max_fetches: int | None = None, cap: int = publish.FIRE_CAP) -> dict | None:
     """Publish the next `max_fetches` fetches (all pending when None).
@@ -176,6 +181,10 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     if marker is None:
         return None
     run = 0 if last is None else last["run"] + 1
+    if last is not None or max_fetches is not None:
+        # As literals, the range of fetches lets the scan skip files of older ones.
+        least, most = units.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        detections = detections.where(F.col("fetch_id").between(least, most))
     chunk = fires.normalize_fires(detections.join(units, "fetch_id", "inner"))
     cands = publish.fresh_candidates(chunk)
     if last is not None:
@@ -189,9 +198,7 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     cands = stash(cands, "candidates")
     picks = publish.fire_publications(cands, cap, stash)
     msgs = publish.fire_message_rows(cands, picks)
-    value = F.to_json(F.struct(*FIRE_MESSAGE_NAMES), {"ignoreNullFields": "false"}).cast("binary")
-    out = msgs.withColumns({"value": value, "topic": F.lit(FIRE_TOPIC)})
-    written = ck.write("messages", run, out.select(*FIRE_MESSAGE_SCHEMA_COLS))
+    written = ck.write("messages", run, _fire_messages(msgs))
     ck.write("seen", run, written.select("key"))
     ck.commit(run, marker)
     return marker
@@ -199,3 +206,30 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
 
 def published_fires(spark: SparkSession, checkpoint: str) -> DataFrame:
     return PublisherCheckpoint(spark, checkpoint).messages(FIRE_MESSAGE_SCHEMA)
+
+
+BACKFILL_SCHEMA = FIRE_MESSAGE_SCHEMA + ", reason string, row_no int, acq_datetime timestamp"
+
+
+def run_fire_backfill(spark: SparkSession, detections: DataFrame, fetches: DataFrame, publisher: str,
+                      checkpoint: str) -> None:
+    """Write a message for every detection that the publisher with checkpoint `publisher` left out.
+
+    Each event key with a valid time gives one message, from its first delivery, unless the publisher or an earlier
+    backfill wrote one. Run it once the publisher has taken all of `fetches`:
+    a key that is still waiting there would get two messages.
+    """
+    ck = PublisherCheckpoint(spark, checkpoint)
+    last = ck.last()
+    run = 0 if last is None else last["run"] + 1
+    missed = publish.unpublished_fires(fires.normalize_fires(fires.with_fetch(detections, fetches)),
+                                       PublisherCheckpoint(spark, publisher).rows("seen", "key string"))
+    if last is not None:
+        missed = anti_join_seen(ck.write("staged", run, missed), ck.seen(last), "key")
+    written = ck.write("messages", run, _fire_messages(missed, "reason", "row_no", "acq_datetime"))
+    ck.write("seen", run, written.select("key"))
+    ck.commit(run, {})
+
+
+def backfilled_fires(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return PublisherCheckpoint(spark, checkpoint).messages(BACKFILL_SCHEMA)
