@@ -58,25 +58,37 @@ def _windows(weights: dict[str, np.ndarray], classes: np.ndarray, starts: np.nda
     for first in range(0, len(classes), WINDOW):
         part = slice(first, first + WINDOW)
         entered = weights["enter"][before[part]]
-        keep = 1 - starts[part, :, None].astype(np.float32)
-        states, gates = [state], []
-        for x, k in zip(entered, keep):
-            state = state * k
-            carried = state @ weights["carry"]
-            gate = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + carried[:, :2 * HIDDEN])))
-            new = np.tanh(x[:, 2 * HIDDEN:] + gate[:, HIDDEN:] * carried[:, 2 * HIDDEN:])
-            gates.append((gate, new, carried[:, 2 * HIDDEN:]))
-            state = new + gate[:, :HIDDEN] * (state - new)
-            states.append(state)
-        yield classes[part], before[part], keep, gates, np.stack(states)
-
-
-def _log_softmax(weights: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
-    """For each step and lane, as rows of a matrix. States lie within -1 and 1, so the exponentials can't overflow."""
-    out = states.reshape(-1, HIDDEN) @ weights["leave"][:-1]
-    out += weights["leave"][-1]
-    out -= np.log(np.exp(out) @ np.ones((out.shape[1], 1), np.float32))
-    return out
+        keep = 1 - starts[part][:, :, None].astype(np.float32)
+        states = np.empty((len(entered) + 1, *state.shape), np.float32)
+        gates, new, carried = np.empty((*entered.shape[:2], 2 * HIDDEN), np.float32), np.empty_like(states[1:]), np.empty_like(states[1:])
+        states[0] = state
+        for t, x in enumerate(entered):
+            state = states[t] * keep[t]
+            from_state = state @ weights["carry"]
+            carried[t] = from_state[:, 2 * HIDDEN:]
+            gate = gates[t]
+            np.add(x[:, :2 * HIDDEN], from_state[:, :2 * HIDDEN], out=gate)
+            np.negative(gate, out=gate)
+            np.exp(gate, out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            np.tanh(x[:, 2 * HIDDEN:] + gate[:, HIDDEN:] * carried[t], out=new[t])
+            states[t + 1] = new[t] + gate[:, :HIDDEN] * (state - new[t])
+        state = states[-1]
+        yield classes[part], before[part], keep, (gates, new, carried), states
+
+
+def _leave(weights: dict[str, np.ndarray], states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states of all steps and lanes as rows, each with a one for the bias, and their class scores."""
+    rows = np.ones((states[..., 0].size, HIDDEN + 1), states.dtype)
+    rows[:, :-1] = states.reshape(-1, HIDDEN)
+    return rows, rows @ weights["leave"]
+
+
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Turn scores into their exponentials and return each row's sum. States lie within -1 and 1, so none can overflow."""
+    np.exp(scores, out=scores)
+    return scores @ np.ones(scores.shape[1], scores.dtype)
 
 
 def log_probabilities(weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
@@ -84,7 +96,9 @@ def log_probabilities(weights: dict[str, np.ndarray], texts: list[np.ndarray]) -
     classes, starts, places = lanes(texts)
     parts = []
     for want, _, _, _, states in _windows(weights, classes, starts):
-        parts.append(_log_softmax(weights, states[1:])[np.arange(want.size), np.maximum(want, 0).ravel()].reshape(want.shape))
+        scores = _leave(weights, states[1:])[1]
+        wanted = scores[np.arange(want.size), np.maximum(want, 0).ravel()]
+        parts.append((wanted - np.log(_exponentials(scores))).reshape(want.shape))
     found = np.vstack(parts)
     return np.array([found[first:first + size, lane].sum(dtype=np.float64) for lane, first, size in places])
 
@@ -106,22 +120,26 @@ class Trainer:
 
     def _gradients(self, want, before, keep, gates, states, real) -> dict[str, np.ndarray]:
         w, h = self.weights, HIDDEN
-        wrong = np.exp(_log_softmax(w, states[1:]))
-        wrong[np.arange(want.size), np.maximum(want, 0).ravel()] -= 1
-        wrong[~real.ravel()] = 0
-        leave = np.vstack([states[1:].reshape(-1, h).T @ wrong, np.ones((1, len(wrong)), np.float32) @ wrong])
-        above, back = (wrong @ w["leave"][:-1].T).reshape(*want.shape, h), np.zeros_like(states[0])
-        entered, carry = np.zeros((len(want), want.shape[1], 3 * h), np.float32), np.zeros_like(w["carry"])
+        # Chance less one for the wanted class, times the sum of the row; the sum is divided out of the smaller factors.
+        rows, wrong = _leave(w, states[1:])
+        sums = _exponentials(wrong)
+        wrong[np.arange(want.size), np.maximum(want, 0).ravel()] -= sums
+        share = (real.ravel() / sums).astype(wrong.dtype)[:, None]
+        leave = (wrong.T @ (rows * share)).T
+        up = (wrong @ w["leave"][:-1].T * share).reshape(*want.shape, h)
+        # How much each gate's input and the carried part move the state, for all steps at once.
+        (gate, new, carried), old = gates, states[:-1] * keep
+        update, reset = gate[:, :, :h], gate[:, :, h:]
+        by_new = (1 - update) * (1 - new * new)
+        moves = np.stack([(old - new) * update * (1 - update), by_new * carried * reset * (1 - reset), by_new * reset], axis=2)
+        back, carried_back = np.zeros_like(states[0]), np.empty((*want.shape, 3 * h), np.float32)
         for t in range(len(want) - 1, -1, -1):
-            gate, new, carried = gates[t]
-            state, up = states[t] * keep[t], above[t] + back
-            update, reset = gate[:, :h], gate[:, h:]
-            d_new = up * (1 - update) * (1 - new * new)
-            entered[t] = np.hstack([up * (state - new) * update * (1 - update), d_new * carried * reset * (1 - reset), d_new])
-            d_carried = entered[t].copy()
-            d_carried[:, 2 * h:] *= reset
-            carry += state.T @ d_carried
-            back = (up * update + d_carried @ w["carry"].T) * keep[t]
+            up[t] += back
+            np.multiply(up[t][:, None], moves[t], out=carried_back[t].reshape(-1, 3, h))
+            back = (up[t] * update[t] + carried_back[t] @ w["carry"].T) * keep[t]
+        carry = old.reshape(-1, h).T @ carried_back.reshape(-1, 3 * h)
+        entered = carried_back
+        entered[:, :, 2 * h:] = up * by_new
         enter = np.zeros_like(w["enter"])
         order = np.argsort(before, axis=None, kind="stable")
         sorted_before = before.ravel()[order]
