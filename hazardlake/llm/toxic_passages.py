@@ -156,24 +156,23 @@ def _lexicon(counts: DataFrame) -> tuple[dict[int, float], float]:
 def segments(at: list[int], scores: list[float], gap: float) -> list[tuple[int, int, float]]:
     """Maximal scoring segments (start, end, score) of a text whose positions ``at`` score ``scores`` and all others ``gap`` < 0.
 
-    One pass; every segment remembers the running total before and after it.
+    One pass in linear time: every segment remembers the running total before and after it, and the
+    nearest earlier segment with a lower total before it, so no stretch of segments is searched twice.
     """
-    held: list[tuple[int, int, float, float]] = []
+    held: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for k, score in zip(at, scores):
-        before = total + gap * (k - last)
-        total, last = before + score, k + 1
-        start, left = k, before
-        while held:
-            j = len(held) - 1
-            while j >= 0 and held[j][2] >= left:
-                j -= 1
-            if j < 0 or held[j][3] >= total:
-                break
-            start, left = held[j][0], held[j][2]
+        left = total + gap * (k - last)
+        total, last, start = left + score, k + 1, k
+        j = len(held) - 1
+        while j >= 0 and held[j][2] >= left:
+            j = held[j][4]
+        while j >= 0 and held[j][3] < total:
+            start, _, left, _, earlier = held[j]
             del held[j:]
-        held.append((start, k + 1, left, total))
-    return [(start, end, right - left) for start, end, left, right in held]
+            j = earlier
+        held.append((start, k + 1, left, total, j))
+    return [(start, end, right - left) for start, end, left, right, _ in held]
 
 
 def _search(texts: pa.Array, model: ToxicModel) -> Iterator[tuple[int, list[list[tuple[int, int, float]]], np.ndarray]]:
