@@ -7,9 +7,9 @@ distance h/2 of it. The nearest place of the list is accepted when it lies
 within h/2; otherwise the event retries on the next, coarser lattice. The
 last level lists every place, so each event gets exactly one answer.
 
-Vertex tables are built from the gazetteer only. Their size depends on the
-number of places, not on the events, and is checked before they are
-broadcast; events then flow through hash lookups and one array expression
+Vertex tables are built from the gazetteer only and can be stored for later
+runs. Their size in bytes depends on the places, not on the events, and is checked
+before they are broadcast; events then flow through hash lookups and one array expression
 per level, with no shuffle. Distances are compared by chord length, which
 orders points exactly as great-circle distance does; equal distances go to
 the smallest place_id. The reported distance is the haversine great-circle
@@ -18,55 +18,58 @@ distance.
 
 from __future__ import annotations
 
-import uuid
 from itertools import product
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector, vertex_key_sql
 from hazardlake.session import materialize, work_dir
-from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
 # Lattice spacings in chord units of the unit sphere (about 100 km, 400 km,
 # 1600 km and 6400 km); powers of two keep the cell arithmetic exact.
 LEVEL_SPACINGS = (1 / 64, 1 / 16, 1 / 4, 1.0)
 # Accept a level's answer only comfortably inside its guaranteed radius.
 _ACCEPT_MARGIN = 1 - 1e-9
+# Largest size of the vertex tables, as rows in memory, that is still broadcast.
+MAX_BROADCAST_BYTES = 1 << 30
+# About what a listed place and a list take there.
+_PLACE_BYTES, _LIST_BYTES = 96, 64
 
 
 class PlaceIndex:
-    """Lattice tables over a gazetteer (`place_id`, `cc`, `lat`, `lon`)."""
+    """Lattice tables over a gazetteer (`place_id`, `cc`, `lat`, `lon`), kept in the folder `path` or a fresh one.
 
-    def __init__(self, places: DataFrame, spacings=LEVEL_SPACINGS,
-                 max_broadcast_places: int = DEFAULT_BROADCAST_ROWS):
+    `PlaceIndex.stored` opens such a folder again, so that runs over the same gazetteer build it once.
+    """
+
+    def __init__(self, places: DataFrame, path: str | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         valid = F.expr("lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)")
-        spark = places.sparkSession
-        root = work_dir(spark, "place_index")
-        self.places = places.where(valid).select("place_id", "cc", "lat", "lon")
         x, y, z = unit_vector("lat", "lon")
-        pts = self.places.select("place_id", x.alias("x"), y.alias("y"), z.alias("z"))
-        entry = F.expr("named_struct('place_id', place_id, 'x', x, 'y', y, 'z', z)")
-        keyed = []
-        for level, h in enumerate(spacings):
+        pts = places.where(valid).select(F.col("place_id").cast("long").alias("place_id"), "cc", "lat", "lon",
+                                         x.alias("x"), y.alias("y"), z.alias("z"))
+        entry = F.struct(*pts.columns)
+        keyed = pts.select(F.lit(len(LEVEL_SPACINGS)).alias("level"), F.lit(0).cast("long").alias("vkey"), entry.alias("p"))
+        for level, h in enumerate(LEVEL_SPACINGS):
             keys = ", ".join(vertex_key_sql("x", "y", "z", h, "", o) for o in product((0, 1), repeat=3))
-            keyed.append(pts.select(F.lit(level).alias("level"), F.expr(f"explode(array({keys}))").alias("vkey"),
-                                    entry.alias("p")))
-        keyed.append(pts.select(F.lit(len(spacings)).alias("level"), F.lit(0).cast("long").alias("vkey"),
-                                entry.alias("p")))
-        union = keyed[0]
-        for part in keyed[1:]:
-            union = union.unionByName(part)
-        # Written once; each level's lookup is then a filtered scan of it. The
-        # last level lists every place once: its size is the gazetteer's size,
-        # measured while the table is written and checked before broadcasting.
-        lattice = union.groupBy("level", "vkey").agg(F.collect_list("p").alias("cands"))
-        size = Observation(f"place_count_{uuid.uuid4().hex}")
-        measured = lattice.observe(size, F.max(F.when(F.col("level") == len(spacings), F.size("cands")))
-                                   .alias("n"))
-        self.table = materialize(measured, f"{root}/lattice")
-        self.levels = list(spacings) + [None]
-        self.broadcast = (size.get["n"] or 0) <= max_broadcast_places
+            keyed = keyed.unionByName(pts.select(F.lit(level).alias("level"), F.expr(f"explode(array({keys}))").alias("vkey"),
+                                                 entry.alias("p")))
+        # Written once; each level's lookup is then a filtered scan of it.
+        path = path or f"{work_dir(places.sparkSession, 'place_index')}/lattice"
+        self._open(materialize(keyed.groupBy("level", "vkey").agg(F.collect_list("p").alias("cands")), path), max_broadcast_bytes)
+
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> PlaceIndex:
+        """The index that an earlier run built in `path`."""
+        index = cls.__new__(cls)
+        index._open(spark.read.parquet(path), max_broadcast_bytes)
+        return index
+
+    def _open(self, table: DataFrame, max_broadcast_bytes: int) -> None:
+        self.table = table
+        self.levels = [*LEVEL_SPACINGS, None]
+        size = table.agg(F.sum(F.size("cands") * F.lit(_PLACE_BYTES).cast("long") + _LIST_BYTES)).first()[0]
+        self.broadcast = (size or 0) <= max_broadcast_bytes
 
     def _side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.broadcast else df
@@ -80,7 +83,7 @@ class PlaceIndex:
         x, y, z = unit_vector(lat, lon)
         cur = df.where(valid).withColumns({
             "_gx": x, "_gy": y, "_gz": z,
-            "_best": F.lit(None).cast("struct<d2:double,place_id:bigint>"), "_done": F.lit(False)})
+            "_best": F.lit(None).cast("struct<d2:double,place_id:bigint,cc:string,lat:double,lon:double>"), "_done": F.lit(False)})
         # Rows already answered look up a key that never matches; it is spread
         # over many values so a shuffle join fallback sees no single hot key.
         miss = "-1 - pmod(xxhash64(_gx, _gy, _gz), 4096)"
@@ -93,18 +96,15 @@ class PlaceIndex:
             cur = cur.join(self._side(t), [lcol, kcol], "left")
             found = (f"array_min(transform({ccol}, p -> named_struct("
                      f"'d2', (p.x - _gx) * (p.x - _gx) + (p.y - _gy) * (p.y - _gy) + (p.z - _gz) * (p.z - _gz), "
-                     f"'place_id', p.place_id)))")
+                     f"'place_id', p.place_id, 'cc', p.cc, 'lat', p.lat, 'lon', p.lon)))")
             cur = cur.withColumn("_best", F.expr(f"CASE WHEN _done THEN _best ELSE {found} END")).drop(kcol, ccol, lcol)
             if h is None:
                 cur = cur.withColumn("_done", F.lit(True))
             else:
                 limit = (h / 2) ** 2 * _ACCEPT_MARGIN
                 cur = cur.withColumn("_done", F.expr(f"_done OR coalesce(_best.d2 <= {limit!r}D, false)"))
-        named = self.places.select(F.col("place_id").alias("_pid"), F.col("cc").alias("_cc"),
-                                   F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
-        cur = cur.withColumn("_pid", F.col("_best.place_id")).join(self._side(named), "_pid", "left")
         return (cur.withColumns({
-            "place_id": F.col("_pid"),
-            "cc": F.col("_cc"),
-            "distance_km": haversine_km(lat, lon, "_plat", "_plon", EARTH_RADIUS_KM),
-        }).drop("_gx", "_gy", "_gz", "_best", "_done", "_pid", "_cc", "_plat", "_plon"))
+            "place_id": F.col("_best.place_id"),
+            "cc": F.col("_best.cc"),
+            "distance_km": haversine_km(lat, lon, "_best.lat", "_best.lon", EARTH_RADIUS_KM),
+        }).drop("_gx", "_gy", "_gz", "_best", "_done"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from hazardlake.operators.geocode import PlaceIndex
+from hazardlake.session import work_dir
 from tests.compare import assert_same_rows
 
 
@@ -54,12 +55,21 @@ def test_null_and_nan_points_give_no_row(spark):
 def test_broadcast_fallback_gives_same_answer(spark):
     places = spark.createDataFrame(PLACES, "place_id long, cc string, lat double, lon double")
     points = spark.createDataFrame(POINTS, "pid long, latitude double, longitude double")
-    index = PlaceIndex(places, max_broadcast_places=2)
+    index = PlaceIndex(places, max_broadcast_bytes=1000)
     assert not index.broadcast
     got = index.nearest(points).select("pid", "place_id", "cc", "distance_km")
     assert_same_rows(got, brute(POINTS, PLACES), "shuffle join")
 
 
+def test_stored_index_is_used_again(spark):
+    places = spark.createDataFrame(PLACES, "place_id long, cc string, lat double, lon double")
+    points = spark.createDataFrame(POINTS, "pid long, latitude double, longitude double")
+    path = work_dir(spark, "test_places")
+    PlaceIndex(places, path)
+    got = PlaceIndex.stored(spark, path).nearest(points).select("pid", "place_id", "cc", "distance_km")
+    assert_same_rows(got, brute(POINTS, PLACES), "stored")
+
+
 def test_events_are_not_shuffled(spark, sf01):
     from hazardlake.plans import jobs
     jobs.fire_country_geocode(spark, sf01).createOrReplaceTempView("geocoded")
