@@ -7,7 +7,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from hazardlake.operators.aftershocks import mainshocks
-from hazardlake.operators.incidents import assign_incidents, summarize_incidents
+from hazardlake.operators.incidents import assign_incidents, in_blocks, summarize_incidents
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -63,6 +63,13 @@ def test_incidents_equal_a_comparison_of_all_pairs(spark):
     assert assign_incidents(table.limit(0)).count() == 0
 
 
+def test_scattered_detections_are_hardly_copied(spark):
+    draw = random.Random(8)
+    rows = [(f"k{k}", START + timedelta(minutes=draw.randint(0, 40000)), draw.uniform(-60, 60), draw.uniform(-180, 180)) for k in range(3000)]
+    listed = in_blocks(spark.createDataFrame(rows, "event_key string, acq_datetime timestamp, latitude double, longitude double"), 1.0, 86_400_000_000)
+    assert listed.where("home").count() == len(rows) and listed.count() < 1.4 * len(rows)
+
+
 def _quakes():
     draw, rows = random.Random(6), []
     for k in range(700):
