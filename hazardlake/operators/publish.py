@@ -33,26 +33,33 @@ def _is_fresh(fresh_hours: int) -> F.Column:
 
 
 def fresh_candidates(rows: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:
-    """First occurrence of each event key in each fetch, among fresh rows.
+    """First occurrence of each event key in each fetch, among fresh rows: where it is, without its message fields."""
+    fresh = rows.where(_is_fresh(fresh_hours)).select(F.col("event_key").alias("key"), "fetch_id", "fetched_at", "row_no")
+    return (fresh.repartition("key").groupBy("key", "fetch_id", "fetched_at").agg(F.min("row_no").alias("row_no"))
+            .select("key", "fetch_id", "row_no", F.struct("fetched_at", "fetch_id").alias("fo")))
 
-    Each candidate carries its row's message fields (`m`), so publishing
-    needs no second pass over the feed rows.
+
+def within_reach(cands: DataFrame, cap: int) -> DataFrame:
+    """Candidates that the cap may let through.
+
+    A key's first candidate is never skipped, so whatever comes after `cap` of
+    those in a fetch is never published. `again` marks keys that are candidates of several fetches.
     """
-    fresh = rows.where(_is_fresh(fresh_hours))
-    first = F.min_by(F.struct("row_no", F.struct(*FIRE_MESSAGE_NAMES).alias("m")), "row_no")
-    return (fresh.groupBy("fetch_id", "fetched_at", F.col("event_key").alias("key"))
-            .agg(first.alias("_first"))
-            .select("fetch_id", "fetched_at", "key", F.col("_first.row_no").alias("row_no"),
-                    F.col("_first.m").alias("m"), F.struct("fetched_at", "fetch_id").alias("fo")))
+    of_key = Window.partitionBy("key")
+    before = Window.partitionBy("fetch_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
+    marked = cands.withColumns({"_first": F.min("fo").over(of_key), "_last": F.max("fo").over(of_key)})
+    marked = marked.select("key", "fetch_id", "row_no", "fo", (F.col("_first") != F.col("_last")).alias("again"),
+                           (F.col("fo") == F.col("_first")).cast("int").alias("_new"))
+    return marked.withColumn("_n", F.coalesce(F.sum("_new").over(before), F.lit(0))).where(F.col("_n") < cap).drop("_n", "_new")
 
 
 def _publish_step(cands: DataFrame, published: DataFrame, cap: int) -> DataFrame:
     """Per fetch, the first `cap` candidates not published by an earlier fetch."""
     p = published.select("key", F.col("fo").alias("pub_fo"))
-    eligible = (cands.select("fetch_id", "key", "row_no", "fo").join(p, "key", "left")
-                .where(F.col("pub_fo").isNull() | (F.col("pub_fo") >= F.col("fo"))))
+    eligible = (cands.where("again").join(p, "key", "left")
+                .where(F.col("pub_fo").isNull() | (F.col("pub_fo") >= F.col("fo"))).select(*cands.columns))
     rank = F.row_number().over(Window.partitionBy("fetch_id").orderBy("row_no"))
-    return eligible.withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r", "pub_fo")
+    return cands.where("not again").union(eligible).withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r")
 
 
 def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -62,7 +69,7 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
     the map entries (key -> earliest publishing fetch) of its own candidate
     keys, so each later round re-decides only the fetches holding a key
     whose entry changed in the previous round; rounds stop when no entry
-    changes. The changed keys are a small stored set (counted while it is
+    changes. Only keys that several fetches hold have entries. The changed keys are a small stored set (counted while it is
     written), joined to the candidates by broadcast while the planner finds
     it small. `stash(df, name)` materializes each round so rounds do not
     stack lineage; a round costs two jobs.
@@ -73,7 +80,7 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
     old_map = empty
     rnd = 1
     while True:
-        new_map = step.groupBy("key").agg(F.min("fo").alias("fo"))
+        new_map = step.where("again").groupBy("key").agg(F.min("fo").alias("fo"))
         diff = (new_map.join(old_map.withColumnRenamed("fo", "old"), "key", "full_outer")
                 .where(~F.col("fo").eqNullSafe(F.col("old"))).select("key"))
         count = Observation(f"changed_keys_{rnd}_{uuid.uuid4().hex}")
@@ -81,7 +88,7 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
         if count.get["n"] == 0:
             return step.select("fetch_id", "key", "row_no")
         rnd += 1
-        affected = cands.join(changed, "key", "left_semi").select("fetch_id").distinct()
+        affected = cands.where("again").join(changed, "key", "left_semi").select("fetch_id").distinct()
         redo = _publish_step(cands.join(affected, "fetch_id", "left_semi"), new_map, cap)
         kept = step.join(affected, "fetch_id", "left_anti")
         # The map is an aggregate over the stored step, so keeping it lazy
@@ -90,14 +97,10 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
         step = stash(kept.unionByName(redo), f"step_{rnd}")
 
 
-def fire_message_rows(cands: DataFrame, picks: DataFrame) -> DataFrame:
-    """Message fields of the published candidates (at most `cap` per fetch).
-
-    Both sides are stored tables, so the planner sizes the join from their
-    file sizes: a broadcast while picks are small, a shuffle join beyond.
-    """
-    return (cands.join(picks.select("fetch_id", "key"), ["fetch_id", "key"], "left_semi")
-            .select("fetch_id", "key", "m.*"))
+def fire_message_rows(rows: DataFrame, picks: DataFrame) -> DataFrame:
+    """Message fields of the published candidates (at most `cap` per fetch), once each."""
+    return (rows.withColumnRenamed("event_key", "key").join(picks, ["fetch_id", "key", "row_no"], "left_semi")
+            .select("fetch_id", "key", *FIRE_MESSAGE_NAMES).dropDuplicates(["fetch_id", "key"]))
 
 
 def unpublished_fires(rows: DataFrame, published: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:

@@ -195,9 +195,10 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    cands = stash(cands, "candidates")
-    picks = publish.fire_publications(cands, cap, stash)
-    msgs = publish.fire_message_rows(cands, picks)
+    picks = publish.fire_publications(stash(publish.within_reach(cands, cap), "candidates"), cap, stash)
+    # Rows after a fetch's last message are left behind before the join.
+    ends = stash(units.join(picks.groupBy("fetch_id").agg(F.max("row_no").alias("end")), "fetch_id"), "ends")
+    msgs = publish.fire_message_rows(fires.normalize_fires(detections.join(ends, "fetch_id").where("row_no <= end")), picks)
     written = ck.write("messages", run, _fire_messages(msgs))
     ck.write("seen", run, written.select("key"))
     ck.commit(run, marker)

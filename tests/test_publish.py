@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from hazardlake.operators.publish import fresh_candidates, within_reach
 from hazardlake.plans import jobs
 from hazardlake.session import work_dir
 from hazardlake.sources.tables import read_table
@@ -70,6 +72,15 @@ def test_fire_publish_cap_binds(spark, odd):
     assert_same_rows(published_fires(spark, ck).select("fetch_id", "key", "location", "acq_time"), got, "cap 3")
 
 
+def test_candidates_beyond_the_cap_are_left_out_early(spark):
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [(f"{'old' if n <= 3 else fetch}_{n}", fetch, at + timedelta(hours=fetch), n) for fetch in (1, 2) for n in range(1, 500)]
+    feed = spark.createDataFrame(rows, "event_key string, fetch_id bigint, fetched_at timestamp, row_no int").withColumn("acq_datetime", F.col("fetched_at"))
+    kept = within_reach(fresh_candidates(feed), cap=5)
+    assert sorted((r.fetch_id, r.row_no, r.again) for r in kept.collect()) == [
+        (fetch, n, n <= 3) for fetch, last in ((1, 5), (2, 8)) for n in range(1, last + 1)]
+
+
 def test_fire_publisher_resumes_after_each_stop(spark, sf01):
     det, fet = read_table(spark, sf01, "fire_detections"), read_table(spark, sf01, "fire_fetches")
     ck = work_dir(spark, "test_fire_restart")
