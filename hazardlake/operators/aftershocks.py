@@ -4,10 +4,8 @@ Quakes are looked up by the magnitude band of the stronger one. Each band has
 its own lattice over the globe, twice as wide as the band reaches, and its own
 spans of time. A possible mainshock is listed under the eight lattice points
 around it, in its own and the next span, so a quake's nearest lattice point lists
-every mainshock in reach, once. Strong quakes are few but reach far, so all quakes
-of a region meet at their lattice points. These quakes are dealt to many shares,
-each with its own copy of the few strong ones. Only the best mainshock of a quake is kept while
-the join runs; pairs are never written.
+every mainshock in reach, once. Quakes are numbered from the best mainshock on, so
+only the least number per quake is kept while the join runs; pairs are never sorted or written.
 """
 
 from __future__ import annotations
@@ -46,38 +44,31 @@ def mainshocks(quakes: DataFrame) -> DataFrame:
     rows = quakes.where(filled).where("not isnan(magnitude) and not isnan(latitude) and not isnan(longitude)").select(
         "id", "magnitude", "latitude", "longitude", F.unix_micros("at").alias("at"), x.alias("x"), y.alias("y"), z.alias("z"),
         F.floor(F.col("magnitude") * BANDS_PER_UNIT).alias("band"))
+    # These numbers rise with the sorted order, with gaps between partitions.
+    rows = rows.orderBy(F.desc("magnitude"), F.desc("at"), "id").withColumn("number", F.monotonically_increasing_id())
     rows = materialize(rows, f"{work_dir(quakes.sparkSession, 'aftershocks')}/quakes")
     # Magnitudes span a few units, so there are few bands.
-    counts = {r.band: r["n"] for r in rows.groupBy("band").agg(F.count("*").alias("n")).collect()}
-    bands = sorted(counts)
+    bands = sorted(r.band for r in rows.select("band").distinct().collect())
     if not bands:
         return rows.select("id", F.lit(None).cast("string").alias("mainshock_id"), F.lit(None).cast("double").alias("days_after"))
     sizes = F.create_map(*[F.lit(v) for band in bands for v in (band, _lattice(band))])
     span = F.create_map(*[F.lit(v) for band in bands for v in (band, _span(band))])
 
-    shares = F.create_map(*[F.lit(v) for band in bands for v in (band, band_shares(counts[band], sum(counts.values())))])
-
-    strong = rows.withColumn("share", F.explode(F.sequence(F.lit(0), shares[F.col("band")] - 1)))
-    strong = strong.withColumns({"side": sizes[F.col("band")], "span": span[F.col("band")], "k": F.explode(F.expr("sequence(0, 15)"))})
+    strong = rows.withColumns({"side": sizes[F.col("band")], "span": span[F.col("band")], "k": F.explode(F.expr("sequence(0, 15)"))})
     corner = [f"floor({c} / side) + shiftright(k, {n}) % 2" for n, c in enumerate("xyz")]
-    strong = strong.select(F.expr(f"xxhash64(band, {', '.join(corner)}, floor(at / span) + k div 8, share)").alias("place"),
-                           F.struct("id", "magnitude", "latitude", "longitude", "at").alias("a"))
+    strong = strong.select(F.expr(f"xxhash64(band, {', '.join(corner)}, floor(at / span) + k div 8)").alias("place"),
+                           F.struct("number", "magnitude", "latitude", "longitude", "at").alias("a"))
     weak = rows.withColumn("reach", F.explode(F.array(*map(F.lit, bands)).cast("array<bigint>"))).where("reach >= band")
-    weak = weak.withColumns({"side": sizes[F.col("reach")], "span": span[F.col("reach")],
-                             "share": F.pmod(F.xxhash64("id"), shares[F.col("reach")]).cast("int")})
+    weak = weak.withColumns({"side": sizes[F.col("reach")], "span": span[F.col("reach")]})
     nearest = [f"floor({c} / side + 0.5D)" for c in "xyz"]
-    weak = weak.select(F.expr(f"xxhash64(reach, {', '.join(nearest)}, floor(at / span), share)").alias("place"),
-                       F.struct("id", "magnitude", "latitude", "longitude", "at").alias("b"))
+    weak = weak.select(F.expr(f"xxhash64(reach, {', '.join(nearest)}, floor(at / span))").alias("place"),
+                       F.struct("number", "magnitude", "latitude", "longitude", "at").alias("b"))
     follows = (f"a.at < b.at and a.magnitude > b.magnitude and b.at - a.at <= {_DAY} * ({reach_days('a.magnitude')}) and "
                f"{haversine_km_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= {reach_km('a.magnitude')}")
-    best = F.min(F.struct((-F.col("a.magnitude")).alias("m"), (-F.col("a.at")).alias("at"), F.col("a.id").alias("id")))
-    found = weak.join(strong, "place").where(F.expr(follows)).groupBy(F.col("b.id").alias("id")).agg(best.alias("best"))
-    return rows.join(found, "id", "left").select("id", F.col("best.id").alias("mainshock_id"), ((F.col("at") + F.col("best.at")) / _DAY).alias("days_after"))
-
-
-def band_shares(strong: int, quakes: int) -> int:
-    """Number of shares for the quakes near a band's strong ones; their copies, 16 each, stay fewer than all quakes."""
-    return max(1, min(1024, quakes // (16 * strong)))
+    found = weak.join(strong, "place").where(F.expr(follows)).groupBy(F.col("b.number").alias("number")).agg(F.min("a.number").alias("best"))
+    main = rows.select(F.col("number").alias("best"), F.col("id").alias("mainshock_id"), F.col("at").alias("main_at"))
+    return (rows.join(found, "number", "left").join(main, "best", "left")
+            .select("id", "mainshock_id", ((F.col("at") - F.col("main_at")) / _DAY).alias("days_after")))
 
 
 def _upper(band: int) -> float:

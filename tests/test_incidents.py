@@ -6,7 +6,7 @@ import math
 import random
 from datetime import datetime, timedelta, timezone
 
-from hazardlake.operators.aftershocks import band_shares, mainshocks
+from hazardlake.operators.aftershocks import mainshocks
 from hazardlake.operators.incidents import assign_incidents, in_blocks, summarize_incidents
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -100,6 +100,7 @@ def test_mainshocks_equal_a_comparison_of_all_pairs(spark):
     assert mainshocks(table.limit(0)).count() == 0
 
 
-def test_quakes_near_rare_strong_ones_are_dealt_out():
-    assert band_shares(100, 1_000_000) == 625 and band_shares(400_000, 1_000_000) == 1
-    assert all(16 * n * band_shares(n, 50_000) <= max(50_000, 16 * n) for n in (1, 7, 300, 50_000))
+def test_pairs_of_quakes_are_not_sorted_to_find_the_best(spark):
+    table = spark.createDataFrame(_quakes(), "id string, magnitude double, latitude double, longitude double, at timestamp")
+    plan = mainshocks(table)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
