@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.operators.fires import FRESH_HOURS, delivery_order
 from hazardlake.schemas import FIRE_MESSAGE_NAMES
+from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
 FIRE_CAP = 50
 
@@ -53,13 +54,15 @@ def within_reach(cands: DataFrame, cap: int) -> DataFrame:
     return marked.withColumn("_n", F.coalesce(F.sum("_new").over(before), F.lit(0))).where(F.col("_n") < cap).drop("_n", "_new")
 
 
-def _publish_step(cands: DataFrame, published: DataFrame, cap: int) -> DataFrame:
+def _publish_step(cands: DataFrame, published: DataFrame | None, cap: int) -> DataFrame:
     """Per fetch, the first `cap` candidates not published by an earlier fetch."""
-    p = published.select("key", F.col("fo").alias("pub_fo"))
-    eligible = (cands.where("again").join(p, "key", "left")
-                .where(F.col("pub_fo").isNull() | (F.col("pub_fo") >= F.col("fo"))).select(*cands.columns))
+    if published is not None:
+        p = published.select("key", F.col("fo").alias("pub_fo"))
+        eligible = (cands.where("again").join(p, "key", "left")
+                    .where(F.col("pub_fo").isNull() | (F.col("pub_fo") >= F.col("fo"))).select(*cands.columns))
+        cands = cands.where("not again").union(eligible)
     rank = F.row_number().over(Window.partitionBy("fetch_id").orderBy("row_no"))
-    return cands.where("not again").union(eligible).withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r")
+    return cands.withColumn("_r", rank).where(F.col("_r") <= cap).drop("_r")
 
 
 def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -69,26 +72,29 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
     the map entries (key -> earliest publishing fetch) of its own candidate
     keys, so each later round re-decides only the fetches holding a key
     whose entry changed in the previous round; rounds stop when no entry
-    changes. Only keys that several fetches hold have entries. The changed keys are a small stored set (counted while it is
-    written), joined to the candidates by broadcast while the planner finds
-    it small. `stash(df, name)` materializes each round so rounds do not
+    changes. Only keys that several fetches hold have entries. The changed keys are a stored set, counted while it is
+    written. They and the fetches to decide again are broadcast up to a fixed
+    number, so that a round moves only the rows that it decides. `stash(df, name)` materializes each round so rounds do not
     stack lineage; a round costs two jobs.
     """
-    spark = cands.sparkSession
-    empty = spark.createDataFrame([], "key string, fo struct<fetched_at:timestamp,fetch_id:bigint>")
-    step = stash(_publish_step(cands, empty, cap), "step_1")
-    old_map = empty
+    few_fetches = cands.select("fetch_id").distinct().count() <= DEFAULT_BROADCAST_ROWS
+    step = stash(_publish_step(cands, None, cap), "step_1")
+    old_map = None
     rnd = 1
     while True:
         new_map = step.where("again").groupBy("key").agg(F.min("fo").alias("fo"))
-        diff = (new_map.join(old_map.withColumnRenamed("fo", "old"), "key", "full_outer")
-                .where(~F.col("fo").eqNullSafe(F.col("old"))).select("key"))
+        diff = new_map.select("key") if old_map is None else (
+            new_map.join(old_map.withColumnRenamed("fo", "old"), "key", "full_outer")
+            .where(~F.col("fo").eqNullSafe(F.col("old"))).select("key"))
         count = Observation(f"changed_keys_{rnd}_{uuid.uuid4().hex}")
         changed = stash(diff.observe(count, F.count(F.lit(1)).alias("n")), f"changed_{rnd}")
-        if count.get["n"] == 0:
+        n = count.get["n"]
+        if n == 0:
             return step.select("fetch_id", "key", "row_no")
         rnd += 1
+        changed = F.broadcast(changed) if n <= DEFAULT_BROADCAST_ROWS else changed
         affected = cands.where("again").join(changed, "key", "left_semi").select("fetch_id").distinct()
+        affected = F.broadcast(affected) if few_fetches else affected
         redo = _publish_step(cands.join(affected, "fetch_id", "left_semi"), new_map, cap)
         kept = step.join(affected, "fetch_id", "left_anti")
         # The map is an aggregate over the stored step, so keeping it lazy
@@ -97,10 +103,16 @@ def fire_publications(cands: DataFrame, cap: int, stash: Callable[[DataFrame, st
         step = stash(kept.unionByName(redo), f"step_{rnd}")
 
 
-def fire_message_rows(rows: DataFrame, picks: DataFrame) -> DataFrame:
-    """Message fields of the published candidates (at most `cap` per fetch), once each."""
-    return (rows.withColumnRenamed("event_key", "key").join(picks, ["fetch_id", "key", "row_no"], "left_semi")
-            .select("fetch_id", "key", *FIRE_MESSAGE_NAMES).dropDuplicates(["fetch_id", "key"]))
+def fire_message_rows(rows: DataFrame, picks: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:
+    """Message fields of the published candidates (at most `cap` per fetch), once each.
+
+    Only fresh rows are candidates, so the others are left behind before the
+    join. Copies of a row are dropped by the columns of the join, in the same shuffle.
+    """
+    place = ["fetch_id", "key", "row_no"]
+    return (rows.where(_is_fresh(fresh_hours)).withColumnRenamed("event_key", "key")
+            .select(*place, *FIRE_MESSAGE_NAMES).join(picks, place, "left_semi")
+            .dropDuplicates(place).drop("row_no"))
 
 
 def unpublished_fires(rows: DataFrame, published: DataFrame, fresh_hours: int = FRESH_HOURS) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hazardlake.operators import fires, publish, quakes
 from hazardlake.schemas import FIRE_MESSAGE_NAMES, QUAKE_MESSAGE_NAMES
-from hazardlake.sources.tables import anti_join_seen
+from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS, anti_join_seen, broadcast_if_few
 from hazardlake.sources.topics import FIRE_TOPIC, QUAKE_TOPIC
 
 
@@ -185,9 +185,13 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
         # As literals, the range of fetches lets the scan skip files of older ones.
         least, most = units.agg(F.min("fetch_id"), F.max("fetch_id")).first()
         detections = detections.where(F.col("fetch_id").between(least, most))
-    chunk = fires.normalize_fires(detections.join(units, "fetch_id", "inner"))
-    cands = publish.fresh_candidates(chunk)
-    if last is not None:
+    units = broadcast_if_few(units)
+    pending = detections.join(units, "fetch_id", "inner")
+    cands = publish.fresh_candidates(fires.normalize_fires(pending))
+    if last is not None and pending.count() > DEFAULT_BROADCAST_ROWS:
+        # A large backlog is dealt out by key already, so only the seen keys have to move.
+        cands = cands.join(ck.seen(last), "key", "left_anti")
+    elif last is not None:
         cands = anti_join_seen(ck.write("staged", run, cands), ck.seen(last), "key")
 
     def stash(df: DataFrame, name) -> DataFrame:
@@ -198,6 +202,7 @@ def run_fire_publisher(spark: SparkSession, detections: DataFrame, fetches: Data
     picks = publish.fire_publications(stash(publish.within_reach(cands, cap), "candidates"), cap, stash)
     # Rows after a fetch's last message are left behind before the join.
     ends = stash(units.join(picks.groupBy("fetch_id").agg(F.max("row_no").alias("end")), "fetch_id"), "ends")
+    ends = broadcast_if_few(ends)
     msgs = publish.fire_message_rows(fires.normalize_fires(detections.join(ends, "fetch_id").where("row_no <= end")), picks)
     written = ck.write("messages", run, _fire_messages(msgs))
     ck.write("seen", run, written.select("key"))

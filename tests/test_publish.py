@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from hazardlake.operators.publish import fresh_candidates, within_reach
+from hazardlake.operators import fires
+from hazardlake.operators import publish as operators_publish
+from hazardlake.operators.publish import fire_message_rows, fresh_candidates, within_reach
 from hazardlake.plans import jobs
 from hazardlake.session import work_dir
 from hazardlake.sources.tables import read_table
+from hazardlake.streaming import publish as streaming_publish
 from hazardlake.streaming.publish import published_fires, published_quakes, run_fire_publisher, run_quake_publisher
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -92,6 +96,30 @@ def test_fire_publisher_resumes_after_each_stop(spark, sf01):
     assert_same_rows(got, replay_fire_publisher(sf01), "resumed")
 
 
+def test_large_backlog_is_published_without_storing_it_first(spark, sf01, monkeypatch):
+    for module in (operators_publish, streaming_publish):
+        monkeypatch.setattr(module, "DEFAULT_BROADCAST_ROWS", 0)
+    det, fet = read_table(spark, sf01, "fire_detections"), read_table(spark, sf01, "fire_fetches")
+    ck = work_dir(spark, "test_fire_backlog")
+    run_fire_publisher(spark, det, fet, ck, max_fetches=3)
+    run_fire_publisher(spark, det, fet, ck)
+    assert_same_rows(published_fires(spark, ck).select("fetch_id", "key", "location", "acq_time"), replay_fire_publisher(sf01), "backlog")
+    assert not os.path.exists(f"{ck.removeprefix('file://')}/staged")
+
+
+def test_message_rows_are_shuffled_once(spark, sf001, capsys):
+    rows = fires.normalize_fires(fires.with_fetch(read_table(spark, sf001, "fire_detections"), read_table(spark, sf001, "fire_fetches")))
+    picks = spark.createDataFrame([(1, "k", 1)], "fetch_id bigint, key string, row_no int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fire_message_rows(rows, picks).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One shuffle of the feed's rows and one of the picks; the fetches are broadcast.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_quake_publisher_resumes_after_each_stop(spark, sf01):
     polls = read_table(spark, sf01, "quake_polls")
     ck = work_dir(spark, "test_quake_restart")
