@@ -22,7 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from hazardlake.operators.fires import FRESH_HOURS, delivery_order
+from hazardlake.functions.timefmt import fire_acq_datetime
+from hazardlake.operators.fires import FRESH_HOURS
 from hazardlake.schemas import FIRE_MESSAGE_NAMES
 from hazardlake.sources.tables import DEFAULT_BROADCAST_ROWS
 
@@ -119,9 +120,15 @@ def unpublished_fires(rows: DataFrame, published: DataFrame, fresh_hours: int =
     """First delivery of every event key with a valid time that isn't among the `published` keys.
 
     `reason` is `capped` if any delivery was fresh, so that only the cap kept it out, else `stale`.
+    What the key tells (the date, time and place as text) isn't moved beside it, but read from it afterwards.
     """
-    first = F.struct("fetch_id", "row_no", "acq_datetime", *FIRE_MESSAGE_NAMES)
-    return (rows.groupBy(F.col("event_key").alias("key"))
-            .agg(F.min_by(first, delivery_order()).alias("m"), F.max(_is_fresh(fresh_hours)).alias("fresh"))
-            .where("m.acq_datetime IS NOT NULL").join(published, "key", "left_anti")
-            .select("key", "m.*", F.expr("if(fresh, 'capped', 'stale')").alias("reason")))
+    told = {"acq_date": F.substring_index("key", "_", 1),
+            "acq_time": F.substring_index(F.substring_index("key", "_", -3), "_", 1),
+            "location": F.translate(F.substring_index("key", "_", -2), "_", ",")}
+    # The delivery order comes first, so the least struct is the first delivery.
+    first = F.struct("fetched_at", "fetch_id", "row_no", *[name for name in FIRE_MESSAGE_NAMES if name not in told])
+    return (rows.where("acq_datetime IS NOT NULL").groupBy(F.col("event_key").alias("key"))
+            .agg(F.min(first).alias("m"), F.max(_is_fresh(fresh_hours)).alias("fresh"))
+            .join(published, "key", "left_anti")
+            .select("key", "m.*", F.expr("if(fresh, 'capped', 'stale')").alias("reason")).withColumns(told)
+            .withColumn("acq_datetime", fire_acq_datetime("acq_date", "CAST(acq_time AS INT)")))

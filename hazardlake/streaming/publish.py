@@ -76,9 +76,9 @@ class PublisherCheckpoint:
         return self.rows("messages", schema)
 
     def write(self, kind: str, run: int, df: DataFrame) -> DataFrame:
-        """Write one run attempt's rows to a fresh folder and read them back."""
+        """Write one run attempt's rows to a fresh folder and read them back. Messages repeat their field names, which zstd packs well."""
         path = f"{self.root}/{kind}/run={run}/attempt={self.attempt}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         return self.spark.read.parquet(path)
 
     def scratch(self, run: int, name: str) -> str:

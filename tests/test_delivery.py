@@ -7,6 +7,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from hazardlake.operators import fires
+from hazardlake.operators.publish import unpublished_fires
 from hazardlake.plans import jobs
 from hazardlake.schemas import FIRE_MESSAGE_NAMES, QUAKE_MESSAGE_NAMES
 from hazardlake.session import work_dir
@@ -73,4 +75,15 @@ def test_backfill_takes_every_other_key_once(spark, odd):
     run_fire_publisher(spark, *feed, f"{root}/publisher")
     for _ in range(2):
         run_fire_backfill(spark, *feed, f"{root}/publisher", f"{root}/backfill")
-    assert backfilled_fires(spark, f"{root}/backfill").count() == len(want)
+    sent = backfilled_fires(spark, f"{root}/backfill")
+    assert sent.count() == len(want)
+    landed = jobs.fire_feed_landing(spark, odd).withColumnRenamed("event_key", "key").dropDuplicates(["fetch_id", "row_no"])
+    fields = ["fetch_id", "row_no", "key", "acq_datetime", *FIRE_MESSAGE_NAMES]
+    assert_same_rows(sent.select(fields), landed.join(sent, ["fetch_id", "row_no"], "left_semi").select(fields), "message fields")
+
+
+def test_backfill_moves_no_text_that_the_key_tells(spark, sf001, capsys):
+    rows = fires.normalize_fires(fires.with_fetch(read_table(spark, sf001, "fire_detections"), read_table(spark, sf001, "fire_fetches")))
+    unpublished_fires(rows, spark.createDataFrame([], "key string")).explain("formatted")
+    moved = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Aggregate Attributes")]
+    assert moved and not any(name in line for line in moved for name in ("acq_date#", "acq_time#", "location#"))
