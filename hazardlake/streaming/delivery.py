@@ -29,7 +29,7 @@ def broker_sink(**options: str) -> Sink:
 
 def folder_sink(path: str) -> Sink:
     """Append to a folder of Parquet files, which `read_delivered` reads."""
-    return lambda messages: messages.write.mode("append").parquet(path)
+    return lambda messages: messages.write.mode("append").parquet(path, compression="zstd")
 
 
 def read_delivered(spark: SparkSession, path: str) -> DataFrame:

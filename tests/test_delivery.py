@@ -13,7 +13,7 @@ from hazardlake.plans import jobs
 from hazardlake.schemas import FIRE_MESSAGE_NAMES, QUAKE_MESSAGE_NAMES
 from hazardlake.session import work_dir
 from hazardlake.sources.tables import read_table
-from hazardlake.streaming.delivery import carry_feeds, folder_sink, read_delivered
+from hazardlake.streaming.delivery import MESSAGE, carry_feeds, folder_sink, read_delivered
 from hazardlake.streaming.publish import backfilled_fires, run_fire_backfill, run_fire_publisher
 from tests.compare import assert_same_rows
 from tests.test_publish import acq_instant, replay_fire_publisher
@@ -87,3 +87,9 @@ def test_backfill_moves_no_text_that_the_key_tells(spark, sf001, capsys):
     unpublished_fires(rows, spark.createDataFrame([], "key string")).explain("formatted")
     moved = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Aggregate Attributes")]
     assert moved and not any(name in line for line in moved for name in ("acq_date#", "acq_time#", "location#"))
+
+
+def test_delivered_files_are_packed(spark):
+    path = f"{work_dir(spark, 'test_packed')}/topics"
+    folder_sink(path)(spark.createDataFrame([("wildfires", "k", 1, "{}")], MESSAGE))
+    assert [f for f in read_delivered(spark, path).inputFiles() if not f.endswith(".zstd.parquet")] == []
